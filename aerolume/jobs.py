@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolume.plans import marts, reports, staging
+from aerolume.plans import carriers, marts, quality, reports, routes, staging, traffic
 from aerolume.sources import TableFolder
 
 
@@ -90,3 +90,216 @@ def routes_for_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top routes that list the carrier appearing on the most route lists."""
     top = _top_routes(spark, tables_dir)
     return reports.routes_for_leading_carrier(top, _carrier_mix(spark, tables_dir, top))
+
+
+# --- Data quality ----------------------------------------------------------------
+
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows that staging drops, with the reason."""
+    return staging.quarantine_invalid_rows(TableFolder(spark, tables_dir).raw())
+
+
+def stage_flights_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed flights with exact repeated raw rows collapsed."""
+    return staging.stage_flights_distinct(TableFolder(spark, tables_dir).raw())
+
+
+def cast_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per numeric raw column: valid, blank, unparseable and non-finite counts."""
+    return quality.cast_failure_report(TableFolder(spark, tables_dir).raw())
+
+
+def duplicate_row_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repetition in the raw snapshot."""
+    return quality.duplicate_row_summary(TableFolder(spark, tables_dir).raw())
+
+
+def natural_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics that share their natural key but disagree."""
+    return quality.natural_key_conflicts(_flights(spark, tables_dir))
+
+
+def carrier_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carrier codes reported under more than one name."""
+    return quality.carrier_name_changes(_flights(spark, tables_dir))
+
+
+def airport_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport codes whose attributes vary across rows."""
+    return quality.airport_attribute_conflicts(_flights(spark, tables_dir))
+
+
+def unknown_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route endpoint codes without coordinates, with traffic affected."""
+    return quality.unknown_airports(_route_monthly(spark, tables_dir), _coords(spark, tables_dir))
+
+
+def impossible_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose figures cannot all be true."""
+    return quality.impossible_figures(_flights(spark, tables_dir))
+
+
+def route_year_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct carriers per directed pair and year."""
+    return quality.route_year_carriers(_flights(spark, tables_dir))
+
+
+# --- Traffic -----------------------------------------------------------------------
+
+def airport_monthly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers boarded and landed, departures and arrivals per airport and month."""
+    return traffic.airport_monthly_traffic(_flights(spark, tables_dir))
+
+
+def busiest_month_per_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak month per airport and year."""
+    return traffic.busiest_month_per_airport(traffic.airport_monthly_traffic(_flights(spark, tables_dir)))
+
+
+def top_airports_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's 20 busiest airports."""
+    return traffic.top_airports_per_year(traffic.airport_monthly_traffic(_flights(spark, tables_dir)))
+
+
+def state_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly state-to-state paying passengers and departures."""
+    return traffic.state_flow_matrix(_flights(spark, tables_dir))
+
+
+def international_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly international paying passengers to and from each foreign country."""
+    return traffic.international_by_country(_flights(spark, tables_dir))
+
+
+def traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers and departures with all subtotals over four dimensions."""
+    return traffic.traffic_cube(_flights(spark, tables_dir))
+
+
+def national_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National monthly series per flight nature."""
+    return traffic.national_monthly_series(_flights(spark, tables_dir))
+
+
+def cargo_monthly_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly freight and mail loaded at each origin airport."""
+    return traffic.cargo_monthly_by_airport(_flights(spark, tables_dir))
+
+
+def undirected_airport_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly traffic per unordered airport pair."""
+    return traffic.undirected_airport_pairs(_flights(spark, tables_dir))
+
+
+def route_distance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported distance per departure against great-circle distance."""
+    return traffic.route_distance_check(_flights(spark, tables_dir), _coords(spark, tables_dir))
+
+
+def recovery_vs_2019(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly paying passengers from 2020 on relative to the same month of 2019."""
+    return traffic.recovery_vs_2019(_flights(spark, tables_dir))
+
+
+# --- Carriers ----------------------------------------------------------------------
+
+def carrier_network_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct airports and routes per carrier and year."""
+    return carriers.carrier_network_size(_flights(spark, tables_dir))
+
+
+def approx_routes_per_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct routes per carrier and year."""
+    return carriers.approx_routes_per_carrier(_flights(spark, tables_dir))
+
+
+def top_routes_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's ten busiest routes per year."""
+    return carriers.top_routes_by_carrier(_flights(spark, tables_dir))
+
+
+def carrier_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly carrier shares of paying passengers and RPK per nature."""
+    return carriers.carrier_market_share(_flights(spark, tables_dir))
+
+
+def market_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly HHI of carrier RPK per nature."""
+    return carriers.market_concentration(_flights(spark, tables_dir))
+
+
+def route_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carrier concentration per directed route and year."""
+    return carriers.route_concentration(_flights(spark, tables_dir))
+
+
+def carrier_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly operating ratios per carrier."""
+    return carriers.carrier_efficiency(_flights(spark, tables_dir))
+
+
+def top_cargo_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's ten largest cargo carriers."""
+    return carriers.top_cargo_carriers(_flights(spark, tables_dir))
+
+
+def carrier_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year change in carrier RPK."""
+    return carriers.carrier_yoy_growth(_flights(spark, tables_dir))
+
+
+def regional_monthly_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regional indicators split by carrier."""
+    return carriers.regional_monthly_by_carrier(_flights(spark, tables_dir))
+
+
+# --- Routes ------------------------------------------------------------------------
+
+def route_yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year change in paying passengers per directed pair."""
+    return routes.route_yoy_growth(_flights(spark, tables_dir))
+
+
+def route_trailing_12m(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling twelve-month paying passengers per directed pair."""
+    return routes.route_trailing_12m(_flights(spark, tables_dir))
+
+
+def route_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar-month shares of each pair's paying passengers."""
+    return routes.route_seasonality(_flights(spark, tables_dir))
+
+
+def route_service_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last served month of each pair."""
+    return routes.route_service_span(_flights(spark, tables_dir))
+
+
+def route_service_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of monthly service per pair."""
+    return routes.route_service_runs(_flights(spark, tables_dir))
+
+
+def route_entries_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes opened, dropped and active per year."""
+    return routes.route_entries_exits(_flights(spark, tables_dir))
+
+
+def top_route_rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Previous-year rank of each year's top routes."""
+    return routes.top_route_rank_movement(reports.annual_routes(_route_monthly(spark, tables_dir)))
+
+
+def route_month_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route-months far from the pair's usual level."""
+    return routes.route_month_outliers(_flights(spark, tables_dir))
+
+
+def heavy_hitter_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs with at least half a percent of a year's paying passengers."""
+    return routes.heavy_hitter_routes(_flights(spark, tables_dir))
+
+
+def approx_load_factor_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate load-factor percentiles of monthly routes per year."""
+    return routes.approx_load_factor_percentiles(_route_monthly(spark, tables_dir))
