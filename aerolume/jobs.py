@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolume.plans import carriers, marts, quality, reports, routes, staging, traffic
+from aerolume.plans import carriers, marts, network, quality, reports, routes, staging, traffic
 from aerolume.sources import TableFolder
 
 
@@ -303,3 +303,31 @@ def heavy_hitter_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_load_factor_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate load-factor percentiles of monthly routes per year."""
     return routes.approx_load_factor_percentiles(_route_monthly(spark, tables_dir))
+
+
+# --- Network -----------------------------------------------------------------------
+
+def triangle_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked pairs and triangles per year."""
+    return network.triangle_routes(_flights(spark, tables_dir))
+
+
+def one_stop_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs reachable with one connection but no direct leg."""
+    return network.one_stop_connections(_flights(spark, tables_dir))
+
+
+def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly weighted PageRank of airports."""
+    return network.airport_pagerank(_flights(spark, tables_dir))
+
+
+def network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of each year's network."""
+    return network.network_components(_flights(spark, tables_dir))
+
+
+def hops_from_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fewest legs from the busiest origin airport to every airport, per year."""
+    flights = _flights(spark, tables_dir)
+    return network.hops_from_airport(flights, network.busiest_origin(flights))
