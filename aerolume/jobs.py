@@ -9,9 +9,14 @@ session's shared work folder (see ``aerolume.session.work_dir``).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolume.plans import carriers, marts, network, quality, reports, routes, staging, traffic
+from aerolume import streaming
+from aerolume.plans import carriers, feed, incremental, marts, network, quality, reports, routes, staging, traffic
+from aerolume.schema import FEED_COLUMNS
+from aerolume.session import run_dir
 from aerolume.sources import TableFolder
 
 
@@ -331,3 +336,72 @@ def hops_from_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest legs from the busiest origin airport to every airport, per year."""
     flights = _flights(spark, tables_dir)
     return network.hops_from_airport(flights, network.busiest_origin(flights))
+
+
+# --- Feed ---------------------------------------------------------------------------
+
+FEED_FILE = "traffic_feed.parquet"
+
+
+def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.read_feed_stream(spark, tables_dir, glob=FEED_FILE)
+
+
+def feed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every delivered row exactly once (checkpointed file sink); returns the landing table."""
+    tables = streaming.FeedTables(run_dir(spark, "feed_landing"))
+    streaming.land(_feed_stream(spark, tables_dir), tables).awaitTermination()
+    return spark.read.parquet(tables.path("landing")).select(*FEED_COLUMNS)
+
+
+def feed_latest_issue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming upsert of each month's latest delivery; returns the stored table."""
+    tables = streaming.FeedTables(run_dir(spark, "feed_latest_issue"))
+    streaming.run_latest_issue(_feed_stream(spark, tables_dir), tables, with_route_monthly=False).awaitTermination()
+    return streaming.read_latest_issue(spark, tables)
+
+
+def feed_route_monthly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly route aggregate kept current as deliveries arrive; returns the stored aggregate."""
+    tables = streaming.FeedTables(run_dir(spark, "feed_route_monthly_stream"))
+    streaming.run_latest_issue(_feed_stream(spark, tables_dir), tables, with_route_monthly=True).awaitTermination()
+    return streaming.read_route_monthly(spark, tables)
+
+
+def feed_monthly_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals of the latest delivery received within 45 days of the month's end."""
+    tables = streaming.FeedTables(run_dir(spark, "feed_monthly_on_time"))
+    streaming.run_monthly_on_time(_feed_stream(spark, tables_dir), tables).awaitTermination()
+    return streaming.read_monthly_on_time(spark, tables)
+
+
+def feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One audit line per delivered file."""
+    return feed.feed_file_audit(TableFolder(spark, tables_dir).feed())
+
+
+def feed_reissue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What reissued months changed, per route and carrier."""
+    return feed.feed_reissue_changes(TableFolder(spark, tables_dir).feed())
+
+
+def merge_feed_into_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the snapshot's flights, then replace the months the feed reissued."""
+    tables = TableFolder(spark, tables_dir)
+    flights_path = os.path.join(run_dir(spark, "merge_feed_into_flights"), "flights")
+    staging.store_flights(staging.stage_flights(tables.raw()), flights_path)
+    incremental.merge_feed_months(feed.latest_issue(tables.feed()), flights_path)
+    return incremental.read_flights(spark, flights_path)
+
+
+def refresh_changed_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store flights and their monthly route aggregate, merge the feed, refresh changed months only."""
+    tables = TableFolder(spark, tables_dir)
+    root = run_dir(spark, "refresh_changed_months")
+    flights_path = os.path.join(root, "flights")
+    aggregate_path = os.path.join(root, "route_monthly")
+    staging.store_flights(staging.stage_flights(tables.raw()), flights_path)
+    incremental.store_by_month(marts.route_monthly(incremental.read_flights(spark, flights_path)), aggregate_path)
+    months = incremental.merge_feed_months(feed.latest_issue(tables.feed()), flights_path)
+    incremental.refresh_route_monthly(spark, flights_path, aggregate_path, months)
+    return incremental.read_route_monthly(spark, aggregate_path)

@@ -80,16 +80,17 @@ def stage_flights_distinct(raw: DataFrame) -> DataFrame:
 
 
 def store_flights(flights: DataFrame, path: str) -> None:
-    """Store the typed table partitioned by year, replacing every year.
+    """Store the typed table partitioned by year (and month within the year).
 
-    The overwrite is static, so years absent from this run do not survive
-    from an earlier one.
+    Every year is replaced: the overwrite is static, so years absent from
+    this run do not survive from an earlier one.  Month sub-partitions let
+    a reissued month be replaced alone later.
     """
     (
         flights.select(*FLIGHT_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy("ano")
+        .partitionBy("ano", "mes")
         .parquet(path)
     )
 
