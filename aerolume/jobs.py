@@ -14,7 +14,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolume import streaming
-from aerolume.plans import carriers, feed, incremental, marts, network, quality, reports, routes, staging, traffic
+from aerolume.plans import (
+    carriers,
+    feed,
+    forecast,
+    incremental,
+    marts,
+    network,
+    quality,
+    refresh,
+    reports,
+    routes,
+    staging,
+    traffic,
+)
 from aerolume.schema import FEED_COLUMNS
 from aerolume.session import run_dir
 from aerolume.sources import TableFolder
@@ -405,3 +418,20 @@ def refresh_changed_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     months = incremental.merge_feed_months(feed.latest_issue(tables.feed()), flights_path)
     incremental.refresh_route_monthly(spark, flights_path, aggregate_path, months)
     return incremental.read_route_monthly(spark, aggregate_path)
+
+
+# --- Monthly refresh ------------------------------------------------------------------
+
+def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage, aggregate and publish the dashboard documents; returns the record-count manifest."""
+    tables = TableFolder(spark, tables_dir)
+    out_dir = run_dir(spark, "monthly_refresh")
+    return refresh.monthly_refresh(spark, tables.raw(), tables.airports(), out_dir)
+
+
+# --- Forecast -------------------------------------------------------------------------
+
+def route_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next twelve months of paying passengers for the latest year's top airport pairs."""
+    flights = _flights(spark, tables_dir)
+    return forecast.route_demand_forecast(flights, _top_routes(spark, tables_dir))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolume.schema import RAW_COLUMNS
 
-# Stands for NULL in the CSV reader.  It is set to a value that never occurs
-# so that a quoted empty field stays the empty string, distinct from NULL.
-_UNUSED_NULL_TOKEN = "\u0000<null>\u0000"
+# Marks a quoted empty field ("") while parsing, so that it comes back as the
+# empty string while an unquoted empty field is NULL; the two differ as
+# group keys and in distinct counts.
+_EMPTY_MARK = "\u0001<empty>\u0001"
 
 
 def read_raw_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = RAW_COLUMNS) -> DataFrame:
@@ -17,7 +19,10 @@ def read_raw_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = RAW_
 
     Exactly one header line per file is skipped; later header lines are
     data and are dropped by staging because their year does not parse.
-    ``columns`` gives the physical column order of the file.
+    ``columns`` gives the physical column order of the file.  An unquoted
+    empty field is NULL, a quoted empty field the empty string.  Lines are
+    split without multi-line parsing, so a large file is read in parallel
+    splits.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     df = (
@@ -27,13 +32,33 @@ def read_raw_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = RAW_
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", _UNUSED_NULL_TOKEN)
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "true")
         .csv(path)
     )
-    return df.select(*RAW_COLUMNS)
+    return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in RAW_COLUMNS])
+
+
+def write_raw_csv(df: DataFrame, path: str) -> None:
+    """Write raw rows as ';'-delimited text with a header line per file.
+
+    NULL is an unquoted empty field and the empty string a quoted one, and
+    surrounding whitespace is kept, so ``read_raw_csv`` returns the same
+    rows.
+    """
+    (
+        df.select(*RAW_COLUMNS).write.mode("overwrite")
+        .option("sep", ";")
+        .option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def replace_snapshot(df: DataFrame, path: str) -> None:
