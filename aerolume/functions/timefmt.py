@@ -13,5 +13,5 @@ def iso_utc(ts: Column | str) -> Column:
     depend on the session time zone.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    wall = F.convert_timezone(F.lit("UTC"), ts.cast("timestamp_ntz"))
+    wall = F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
     return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
