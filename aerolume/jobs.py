@@ -402,7 +402,7 @@ def merge_feed_into_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the snapshot's flights, then replace the months the feed reissued."""
     tables = TableFolder(spark, tables_dir)
     flights_path = os.path.join(run_dir(spark, "merge_feed_into_flights"), "flights")
-    staging.store_flights(staging.stage_flights(tables.raw()), flights_path)
+    staging.store_flights(staging.stage_flights(tables.raw()), flights_path, by_month=True)
     incremental.merge_feed_months(feed.latest_issue(tables.feed()), flights_path)
     return incremental.read_flights(spark, flights_path)
 
@@ -413,7 +413,7 @@ def refresh_changed_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "refresh_changed_months")
     flights_path = os.path.join(root, "flights")
     aggregate_path = os.path.join(root, "route_monthly")
-    staging.store_flights(staging.stage_flights(tables.raw()), flights_path)
+    staging.store_flights(staging.stage_flights(tables.raw()), flights_path, by_month=True)
     incremental.store_by_month(marts.route_monthly(incremental.read_flights(spark, flights_path)), aggregate_path)
     months = incremental.merge_feed_months(feed.latest_issue(tables.feed()), flights_path)
     incremental.refresh_route_monthly(spark, flights_path, aggregate_path, months)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from aerolume.operators import sanitize_non_finite
 from aerolume.plans import marts, reports, staging
-from aerolume.plans.incremental import read_flights, read_route_monthly, store_by_month
+from aerolume.plans.incremental import read_flights, read_route_monthly
 from aerolume.schema import MARKET_KEYS, REGION_KEYS, ROUTE_DIMS
 from aerolume.sources.json_sink import write_json_document, write_json_keyed, write_json_records
 
@@ -51,7 +51,7 @@ def monthly_refresh(spark: SparkSession, raw: DataFrame, airports: DataFrame, ou
                     started: datetime | None = None, single_document: bool = True) -> DataFrame:
     """Run the whole refresh into ``out_dir`` and return the manifest of record counts.
 
-    Writes ``flights`` (the typed table, partitioned by year and month),
+    Writes ``flights`` (the typed table, partitioned by year),
     ``route_monthly`` and ``top_routes`` (stored intermediates) and the
     JSON documents under ``documents/``: the annual top routes, the carrier
     lists keyed by 'ano|origem|destino', the market and the regional series,
@@ -69,7 +69,7 @@ def monthly_refresh(spark: SparkSession, raw: DataFrame, airports: DataFrame, ou
     flights = read_flights(spark, flights_path)
 
     route_path = os.path.join(out_dir, "route_monthly")
-    store_by_month(marts.route_monthly(flights), route_path)
+    marts.route_monthly(flights).write.mode("overwrite").parquet(route_path)
     route_monthly = read_route_monthly(spark, route_path)
 
     top_path = os.path.join(out_dir, "top_routes")

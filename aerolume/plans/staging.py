@@ -79,18 +79,19 @@ def stage_flights_distinct(raw: DataFrame) -> DataFrame:
     return raw.where(valid_period()).select(*RAW_COLUMNS).distinct().select(*typed_columns())
 
 
-def store_flights(flights: DataFrame, path: str) -> None:
-    """Store the typed table partitioned by year (and month within the year).
+def store_flights(flights: DataFrame, path: str, by_month: bool = False) -> None:
+    """Store the typed table partitioned by year, replacing every year.
 
-    Every year is replaced: the overwrite is static, so years absent from
-    this run do not survive from an earlier one.  Month sub-partitions let
-    a reissued month be replaced alone later.
+    The overwrite is static, so years absent from this run do not survive
+    from an earlier one.  ``by_month`` adds month sub-partitions, so that a
+    reissued month can later be replaced alone; the raw file is ordered by
+    period, so each input split holds few months and writes few files.
     """
     (
         flights.select(*FLIGHT_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy("ano", "mes")
+        .partitionBy(*(("ano", "mes") if by_month else ("ano",)))
         .parquet(path)
     )
 
