@@ -435,3 +435,15 @@ def route_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next twelve months of paying passengers for the latest year's top airport pairs."""
     flights = _flights(spark, tables_dir)
     return forecast.route_demand_forecast(flights, _top_routes(spark, tables_dir))
+
+
+# --- Further dashboard views --------------------------------------------------------
+
+def regional_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin state and region rolled up to the year."""
+    return reports.regional_annual(_route_monthly(spark, tables_dir))
+
+
+def carrier_monthly_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carrier monthly load factor and its change from a year before."""
+    return reports.carrier_monthly_load_factor(marts.market_monthly(_flights(spark, tables_dir)))

@@ -48,7 +48,8 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def monthly_refresh(spark: SparkSession, raw: DataFrame, airports: DataFrame, out_dir: str,
-                    started: datetime | None = None, single_document: bool = True) -> DataFrame:
+                    started: datetime | None = None, single_document: bool = True,
+                    airport_order: str = "line_no") -> DataFrame:
     """Run the whole refresh into ``out_dir`` and return the manifest of record counts.
 
     Writes ``flights`` (the typed table, partitioned by year),
@@ -59,6 +60,8 @@ def monthly_refresh(spark: SparkSession, raw: DataFrame, airports: DataFrame, ou
     data documents are bounded by the domain (top-n routes, months by
     carriers or states), so by default each is one JSON document as the
     dashboard expects; ``single_document=False`` writes JSON Lines instead.
+    ``airport_order`` names the airport column giving file order (``line_no``
+    in the stored directory, ``file_order`` from ``read_airports_csv``).
     """
     started = started or datetime.now(timezone.utc)
     stamp = iso_utc_text(started)
@@ -73,7 +76,7 @@ def monthly_refresh(spark: SparkSession, raw: DataFrame, airports: DataFrame, ou
     route_monthly = read_route_monthly(spark, route_path)
 
     top_path = os.path.join(out_dir, "top_routes")
-    coords = reports.airport_coords(airports)
+    coords = reports.airport_coords(airports, order=airport_order)
     reports.top_routes(reports.annual_routes(route_monthly), coords).write.mode("overwrite").parquet(top_path)
     top = spark.read.parquet(top_path)
 

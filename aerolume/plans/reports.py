@@ -281,3 +281,63 @@ SELECT t.* FROM top t
 WHERE EXISTS (SELECT 1 FROM keys k WHERE k.ano = t.ano AND k.aeroporto_origem_sigla = t.aeroporto_origem_sigla
               AND k.aeroporto_destino_sigla = t.aeroporto_destino_sigla)
 """
+
+
+def regional_annual(route_monthly: DataFrame) -> DataFrame:
+    """Monthly routes rolled up to origin state, region and year (the annual regional view).
+
+    Same rules as the monthly regional roll-up: origin credited, routes
+    without an origin state left out, totals zero-filled, load factor
+    recomputed.
+    """
+    return zero_filled_rollup(
+        route_monthly.where(F.col("aeroporto_origem_uf").isNotNull()),
+        ("ano", "aeroporto_origem_uf", "aeroporto_origem_regiao"), TOTALS, integral=INTEGER_TOTALS,
+        ratio=("load_factor", "total_rpk", "total_ask"),
+    )
+
+
+def carrier_monthly_load_factor(market: DataFrame) -> DataFrame:
+    """Each carrier's monthly load factor and its change from the same month a year before.
+
+    ``load_factor_anterior`` is the same carrier (code, name, nationality),
+    nature and calendar month in the previous year; ``variacao_pontos`` the
+    difference in load factor.  NULL when either year has no usable ratio.
+    """
+    from pyspark.sql import Window
+
+    keys = ("empresa_sigla", "empresa_nome", "empresa_nacionalidade", "natureza", "mes")
+    lf = market.withColumn("load_factor", safe_ratio("total_rpk", "total_ask"))
+    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("ano")
+    prev = F.when(F.lag("ano").over(w) == F.col("ano") - 1, F.lag("load_factor").over(w))
+    return lf.withColumn("load_factor_anterior", prev).withColumn(
+        "variacao_pontos", F.col("load_factor") - F.col("load_factor_anterior")
+    )
+
+
+# Origin state x region x year roll-up of the monthly route mart.
+REGIONAL_ANNUAL_SQL = f"""
+WITH rm AS ({ROUTE_MONTHLY_SQL})
+SELECT ano, aeroporto_origem_uf, aeroporto_origem_regiao,
+  {_SUMS},
+  coalesce(sum(CASE WHEN isnan(total_rpk) THEN NULL ELSE total_rpk END), 0.0)
+    / nullif(coalesce(sum(CASE WHEN isnan(total_ask) THEN NULL ELSE total_ask END), 0.0), 0) AS load_factor
+FROM rm WHERE aeroporto_origem_uf IS NOT NULL GROUP BY ano, aeroporto_origem_uf, aeroporto_origem_regiao
+"""
+
+
+def _carrier_lf_sql() -> str:
+    from aerolume.plans.marts import MARKET_MONTHLY_SQL
+
+    same = " AND ".join(f"b.{k} IS NOT DISTINCT FROM a.{k}" for k in
+                        ("empresa_sigla", "empresa_nome", "empresa_nacionalidade", "natureza", "mes"))
+    return f"""
+WITH m AS ({MARKET_MONTHLY_SQL}),
+l AS (SELECT *, total_rpk / nullif(total_ask, 0) AS load_factor FROM m)
+SELECT a.*, b.load_factor AS load_factor_anterior, a.load_factor - b.load_factor AS variacao_pontos
+FROM l a LEFT JOIN l b ON b.ano = a.ano - 1 AND {same}
+"""
+
+
+# Carrier monthly load factor with the same month of the previous year.
+CARRIER_MONTHLY_LOAD_FACTOR_SQL = _carrier_lf_sql()
