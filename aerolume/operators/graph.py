@@ -176,21 +176,20 @@ def connected_components(edges: DataFrame, group: str, src: str, dst: str, max_i
         labels = new.drop("old")
         if changed == 0:
             break
-    size = F.count(F.lit(1)).over(Window.partitionBy(group, "label"))
-    return labels.select(group, "node", F.col("label").alias("component"), size.cast("bigint").alias("size"))
+    sizes = labels.groupBy(group, "label").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
+    return labels.join(sizes, [group, "label"]).select(group, "node", F.col("label").alias("component"), "size")
 
 
 def bfs_hops(edges: DataFrame, group: str, src: str, dst: str, sources: DataFrame, max_iter: int = 10000) -> DataFrame:
-    """Fewest directed edges from a source node to every reachable node, per group.
+    """Fewest directed edges from a start node to every reachable node, per group.
 
-    ``sources`` holds ``group, node`` rows (one start per group).  A start
-    has 0 hops when it appears in its group's edges.  Each round expands
-    the frontier by one edge and drops nodes already reached.
-    Returns ``group, node, hops``.
+    ``sources`` holds a ``node`` column: the start, in every group where it
+    appears in the edges (0 hops there).  Each round expands the frontier by
+    one edge and drops nodes already reached.  Returns ``group, node, hops``.
     """
     e = _checkpoint(edges.select(group, F.col(src).alias("u"), F.col(dst).alias("v")).distinct())
     present = e.select(group, F.col("u").alias("node")).unionByName(e.select(group, F.col("v").alias("node"))).distinct()
-    start = sources.select(group, "node").join(present, [group, "node"], "left_semi")
+    start = present.join(F.broadcast(sources.select("node").distinct()), "node", "left_semi").select(group, "node")
     visited = _checkpoint(start.withColumn("hops", F.lit(0)))
     frontier = visited
     for k in range(1, max_iter + 1):

@@ -57,12 +57,11 @@ def hops_from_airport(flights: DataFrame, start: str | DataFrame) -> DataFrame:
     it (so the start can be chosen from the data without a driver round trip).
     """
     edges = flown_edges(flights)
-    years = edges.select("ano").distinct()
+    spark = flights.sparkSession
     if isinstance(start, str):
-        start_df = years.select("ano", F.lit(start).alias("node"))
+        start_df = spark.createDataFrame([(start,)], "node string")
     else:
-        start_df = years.join(start.select(F.col("sigla").alias("node")).withColumn("_k", F.lit(1)),
-                              F.lit(1) == F.col("_k")).drop("_k")
+        start_df = start.select(F.col("sigla").alias("node"))
     hops = bfs_hops(edges, "ano", ORIGIN_CODE, DESTINATION_CODE, start_df)
     return hops.select("ano", F.col("node").alias("sigla"), F.col("hops").cast("int").alias("saltos"))
 

@@ -89,7 +89,9 @@ def route_carrier_mix(flights: DataFrame, top: DataFrame, k: int = CARRIERS_PER_
     last, then code and name.  The share's denominator is the whole route,
     taken before the cut, so kept shares may total below 1.
     """
-    keys = top.select(*ROUTE_KEY).distinct()
+    # At most n keys per year: the cut bounds this side, so it is broadcast and
+    # the flights are filtered where they are read, without a shuffle.
+    keys = F.broadcast(top.select(*ROUTE_KEY).distinct())
     per_carrier = (
         restrict_to_keys(route_flights(flights), keys, ROUTE_KEY)
         .groupBy(*ROUTE_KEY, "empresa_sigla", "empresa_nome")
@@ -152,7 +154,7 @@ def routes_for_carrier(top: DataFrame, mix: DataFrame, carrier: str | Column) ->
     names.  The code is matched exactly.
     """
     c = F.lit(carrier) if isinstance(carrier, str) else carrier
-    keys = mix.where(F.col("sigla") == c).select(*ROUTE_KEY)
+    keys = F.broadcast(mix.where(F.col("sigla") == c).select(*ROUTE_KEY))
     return restrict_to_keys(top, keys, ROUTE_KEY)
 
 
@@ -165,7 +167,7 @@ def most_listed_carrier(mix: DataFrame) -> DataFrame:
 def routes_for_leading_carrier(top: DataFrame, mix: DataFrame) -> DataFrame:
     """The map filter applied to the carrier listed on the most routes."""
     carrier = most_listed_carrier(mix)
-    keys = mix.join(carrier, "sigla", "left_semi").select(*ROUTE_KEY)
+    keys = F.broadcast(mix.join(F.broadcast(carrier), "sigla", "left_semi").select(*ROUTE_KEY))
     return restrict_to_keys(top, keys, ROUTE_KEY)
 
 

@@ -178,7 +178,7 @@ def recovery_vs_2019(flights: DataFrame, base_year: int = 2019, since: int = 202
     base = monthly.where(F.col("ano") == base_year).select("mes", F.col("passageiros_pagos").alias("base_2019"))
     return (
         monthly.where(F.col("ano") >= since)
-        .join(base, "mes", "left")
+        .join(F.broadcast(base), "mes", "left")
         .select("ano", "mes", "passageiros_pagos", "base_2019",
                 safe_ratio("passageiros_pagos", "base_2019").alias("indice"))
     )
