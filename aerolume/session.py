@@ -48,7 +48,15 @@ def _setting(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:
         return value
-    return spark.sparkContext.getConf().get(key, None)
+    try:
+        return spark.sparkContext.getConf().get(key, None)
+    except Exception:
+        return None
+
+
+def _is_local(spark: SparkSession) -> bool:
+    master = _setting(spark, "spark.master") or ""
+    return master.startswith("local")
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -61,13 +69,17 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = _setting(spark, CHECKPOINT_SETTING)
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(
                 f"set {CHECKPOINT_SETTING} to a folder shared by the cluster"
             )
         path = tempfile.mkdtemp(prefix="aerolume-")
         spark.conf.set(CHECKPOINT_SETTING, path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
+    try:
+        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
+    except Exception:
+        # Sessions without a local SparkContext take the folder from the setting.
+        pass
     return path
 
 
