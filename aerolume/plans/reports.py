@@ -138,11 +138,14 @@ def regional_monthly(route_monthly: DataFrame) -> DataFrame:
     )
 
 
-def passengers_by_region(regional: DataFrame) -> DataFrame:
-    """Total passengers per year and origin region, the empty region left out."""
+def passengers_by_region(regional: DataFrame, by: tuple[str, ...] = ("ano",)) -> DataFrame:
+    """Total passengers per origin region and the ``by`` columns, the empty region left out.
+
+    The chart groups by year; ``by=("ano", "mes")`` gives the monthly series.
+    """
     return (
         regional.where(F.col("aeroporto_origem_regiao").isNotNull())
-        .groupBy("ano", "aeroporto_origem_regiao")
+        .groupBy(*by, "aeroporto_origem_regiao")
         .agg(F.coalesce(F.sum("total_passageiros"), F.lit(0).cast("bigint")).alias("total_passageiros"))
     )
 
