@@ -29,6 +29,20 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes: many initial
+# shuffle partitions that adaptive execution coalesces to ~256 MB each, skewed
+# partitions split at run time, and input splits of 256 MB.  Tune the
+# partition count to a few times the total cores.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+}
+
+
 def build_session(master: str | None = None, app_name: str = "aerolume",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
