@@ -384,7 +384,8 @@ def feed_route_monthly_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 def feed_monthly_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly totals of the latest delivery received within 45 days of the month's end."""
     tables = streaming.FeedTables(run_dir(spark, "feed_monthly_on_time"))
-    streaming.run_monthly_on_time(_feed_stream(spark, tables_dir), tables).awaitTermination()
+    streaming.run_delivery_summaries(_feed_stream(spark, tables_dir), tables).awaitTermination()
+    streaming.run_monthly_on_time(spark, tables).awaitTermination()
     return streaming.read_monthly_on_time(spark, tables)
 
 

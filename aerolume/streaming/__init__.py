@@ -7,6 +7,7 @@ from aerolume.streaming.feed_stream import (
     read_latest_issue,
     read_monthly_on_time,
     read_route_monthly,
+    run_delivery_summaries,
     run_latest_issue,
     run_monthly_on_time,
     upsert_latest_issue,
@@ -19,6 +20,7 @@ __all__ = [
     "read_latest_issue",
     "read_monthly_on_time",
     "read_route_monthly",
+    "run_delivery_summaries",
     "run_latest_issue",
     "run_monthly_on_time",
     "upsert_latest_issue",
