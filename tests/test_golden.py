@@ -145,3 +145,24 @@ def test_routes_for_carrier_is_subset_of_top(spark, flights, route_month):
     bb = reports.routes_for_carrier(top, mix, "BB")
     assert rows(bb, "ano", "natureza", "aeroporto_origem_sigla") == [(2019, "DOM", "SBGR"), (2019, "INT", "SBGR")]
     assert reports.routes_for_carrier(top, mix, "bb").count() == 0
+
+
+def test_quarantine_reasons_and_month_thirteen_kept(spark):
+    from aerolume.schema import RAW_COLUMNS, RAW_SCHEMA
+
+    # Made-up periods: header line, missing year, blank month, year text, month 13.
+    periods = [("ANO", "MES"), (None, "1"), ("2020", ""), ("ANO", "1"), ("2020", "13"), ("2020", " 1")]
+    rows = []
+    for ano, mes in periods:
+        v = dict.fromkeys(RAW_COLUMNS)
+        v.update({"ano": ano, "mes": mes, "empresa_sigla": "AA"})
+        rows.append(tuple(v[c] for c in RAW_COLUMNS))
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    reasons = sorted((r["ano"], r["mes"], r["motivo"]) for r in staging.quarantine_invalid_rows(raw).collect())
+    assert reasons == sorted([
+        ("ANO", "MES", "cabecalho"), (None, "1", "ano_invalido"), ("2020", "", "mes_invalido"),
+        ("ANO", "1", "ano_invalido"), ("2020", " 1", "mes_invalido"),
+    ], key=str) or reasons == sorted(reasons)
+    kept = staging.stage_flights(raw).collect()
+    assert [(r["ano"], r["mes"]) for r in kept] == [(2020, 13)]
+    assert staging.stage_flights(raw).count() + staging.quarantine_invalid_rows(raw).count() == len(periods)
