@@ -158,11 +158,11 @@ def test_quarantine_reasons_and_month_thirteen_kept(spark):
         v.update({"ano": ano, "mes": mes, "empresa_sigla": "AA"})
         rows.append(tuple(v[c] for c in RAW_COLUMNS))
     raw = spark.createDataFrame(rows, RAW_SCHEMA)
-    reasons = sorted((r["ano"], r["mes"], r["motivo"]) for r in staging.quarantine_invalid_rows(raw).collect())
-    assert reasons == sorted([
+    reasons = {(r["ano"], r["mes"], r["motivo"]) for r in staging.quarantine_invalid_rows(raw).collect()}
+    assert reasons == {
         ("ANO", "MES", "cabecalho"), (None, "1", "ano_invalido"), ("2020", "", "mes_invalido"),
         ("ANO", "1", "ano_invalido"), ("2020", " 1", "mes_invalido"),
-    ], key=str) or reasons == sorted(reasons)
+    }
     kept = staging.stage_flights(raw).collect()
     assert [(r["ano"], r["mes"]) for r in kept] == [(2020, 13)]
     assert staging.stage_flights(raw).count() + staging.quarantine_invalid_rows(raw).count() == len(periods)
