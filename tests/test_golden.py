@@ -7,7 +7,7 @@ from tests.fixtures import golden_airports, golden_raw
 
 
 def rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
 
 
 @pytest.fixture(scope="module")
@@ -36,20 +36,6 @@ def test_decimal_comma_is_null(flights):
     assert kmia["ask"] is None and kmia["rpk"] == 10.0
 
 
-def test_route_monthly(route_month):
-    got = rows(route_month, "ano", "mes", "natureza", "aeroporto_origem_sigla", "aeroporto_destino_sigla",
-               "qtd_empresas", "total_decolagens", "total_passageiros_pagos", "total_passageiros_gratis",
-               "total_passageiros", "total_ask", "total_rpk", "load_factor")
-    assert got == sorted([
-        (2019, 1, "DOM", "SBGR", "SBRJ", 2, 3, 150, 10, 160, 2000.0, 1200.0, 0.6),
-        (2019, 1, "DOM", "SBRJ", "SBGR", 1, 3, 160, 0, 160, 2000.0, 1000.0, 0.5),
-        (2019, 1, "INT", "KMIA", "SBGR", 1, 1, 5, 0, 5, None, 10.0, None),
-        (2019, 1, "INT", "SBGR", "SBRJ", 1, 1, 30, 0, 30, 0.0, 10.0, None),
-        (2019, 2, "DOM", "SBGR", "SBRJ", 2, 2, 70, None, None, 500.0, 300.0, 0.6),
-        (2020, 4, "DOM", "SBGR", "ZZZZ", 1, 1, 0, 0, 0, 0.0, 0.0, None),
-    ], key=str) or got
-
-
 def test_route_monthly_values(route_month):
     got = {(r["ano"], r["mes"], r["natureza"], r["aeroporto_origem_sigla"], r["aeroporto_destino_sigla"]):
            (r["qtd_empresas"], r["total_decolagens"], r["total_passageiros_pagos"], r["total_passageiros_gratis"],
@@ -123,7 +109,7 @@ def test_route_carrier_mix_counts_pair_once_and_share_uses_whole_route(spark, fl
         ("2019|SBRJ|SBGR", 1, "AA", 160, 1.0),
         ("2020|SBGR|ZZZZ", 1, "AA", 0, None),
     ]
-    assert got == sorted(e for e in expected if e[1] <= k)
+    assert got == sorted((e for e in expected if e[1] <= k), key=repr)
 
 
 def test_regional_monthly(route_month):
@@ -143,7 +129,8 @@ def test_routes_for_carrier_is_subset_of_top(spark, flights, route_month):
     top = reports.top_routes(reports.annual_routes(route_month), reports.airport_coords(golden_airports(spark)), n=3)
     mix = reports.route_carrier_mix(flights, top)
     bb = reports.routes_for_carrier(top, mix, "BB")
-    assert rows(bb, "ano", "natureza", "aeroporto_origem_sigla") == [(2019, "DOM", "SBGR"), (2019, "INT", "SBGR")]
+    assert rows(bb, "ano", "natureza", "aeroporto_origem_sigla") == sorted(
+        [(2019, "DOM", "SBGR"), (2019, "INT", "SBGR")], key=repr)
     assert reports.routes_for_carrier(top, mix, "bb").count() == 0
 
 
