@@ -11,6 +11,7 @@ rerun after a stop rewrites every output.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -80,28 +81,28 @@ def monthly_refresh(spark: SparkSession, raw: DataFrame, airports: DataFrame, ou
     reports.top_routes(reports.annual_routes(route_monthly), coords).write.mode("overwrite").parquet(top_path)
     top = spark.read.parquet(top_path)
 
-    counts = {}
-    routes_doc, obs = _counted(sanitize_non_finite(top), ROUTES_DOCUMENT)
-    write_json_records(routes_doc, os.path.join(docs, f"{ROUTES_DOCUMENT}.json"), list(ROUTE_DIMS), single_document)
-    counts[ROUTES_DOCUMENT] = obs
-
-    nested = sanitize_non_finite(reports.nested_carrier_mix(reports.route_carrier_mix(flights, top)))
-    carriers_doc, obs = _counted(nested, CARRIERS_DOCUMENT)
-    write_json_keyed(carriers_doc, "chave", "empresas", os.path.join(docs, f"{CARRIERS_DOCUMENT}.json"),
-                     single_document)
-    counts[CARRIERS_DOCUMENT] = obs
-
-    market_doc, obs = _counted(sanitize_non_finite(marts.market_monthly(flights)), MARKET_DOCUMENT)
-    write_json_records(market_doc, os.path.join(docs, f"{MARKET_DOCUMENT}.json"), list(MARKET_KEYS), single_document)
-    counts[MARKET_DOCUMENT] = obs
-
-    regional_doc, obs = _counted(sanitize_non_finite(reports.regional_monthly(route_monthly)), REGIONAL_DOCUMENT)
-    write_json_records(regional_doc, os.path.join(docs, f"{REGIONAL_DOCUMENT}.json"), list(REGION_KEYS),
-                       single_document)
-    counts[REGIONAL_DOCUMENT] = obs
+    # The four documents only read the stored tables, so they are written as
+    # concurrent Spark jobs; the metadata document follows once all are done.
+    def publish(name, df, write):
+        counted, obs = _counted(df, name)
+        write(counted, os.path.join(docs, f"{name}.json"))
+        return name, obs
+
+    documents = [
+        (ROUTES_DOCUMENT, sanitize_non_finite(top),
+         lambda d, p: write_json_records(d, p, list(ROUTE_DIMS), single_document)),
+        (CARRIERS_DOCUMENT, sanitize_non_finite(reports.nested_carrier_mix(reports.route_carrier_mix(flights, top))),
+         lambda d, p: write_json_keyed(d, "chave", "empresas", p, single_document)),
+        (MARKET_DOCUMENT, sanitize_non_finite(marts.market_monthly(flights)),
+         lambda d, p: write_json_records(d, p, list(MARKET_KEYS), single_document)),
+        (REGIONAL_DOCUMENT, sanitize_non_finite(reports.regional_monthly(route_monthly)),
+         lambda d, p: write_json_records(d, p, list(REGION_KEYS), single_document)),
+    ]
+    with ThreadPoolExecutor(max_workers=len(documents)) as pool:
+        counts = dict(pool.map(lambda doc: publish(*doc), documents))
 
     manifest = spark.createDataFrame(
-        [(name, int(obs.get["n"]), stamp) for name, obs in counts.items()], MANIFEST_SCHEMA
+        [(name, int(counts[name].get["n"]), stamp) for name, _, _ in documents], MANIFEST_SCHEMA
     )
     write_json_document(manifest.limit(1).select(F.lit(stamp).alias("atualizado_em")),
                         os.path.join(docs, f"{METADATA_DOCUMENT}.json"))
