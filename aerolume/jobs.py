@@ -58,8 +58,13 @@ def _carrier_mix(spark: SparkSession, tables_dir: str, top: DataFrame | None = N
 # --- Staging and marts ---------------------------------------------------------
 
 def stage_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed 38-column flights; rows whose year or month does not parse are dropped."""
-    return _flights(spark, tables_dir)
+    """Typed 38-column flights, stored partitioned by year; returns the stored table.
+
+    Rows whose year or month does not parse are dropped.
+    """
+    path = os.path.join(run_dir(spark, "stage_flights"), "flights")
+    staging.store_flights(_flights(spark, tables_dir), path)
+    return incremental.read_flights(spark, path)
 
 
 def route_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,8 +118,10 @@ def routes_for_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Data quality ----------------------------------------------------------------
 
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows that staging drops, with the reason."""
-    return staging.quarantine_invalid_rows(TableFolder(spark, tables_dir).raw())
+    """Raw rows that staging drops, with the reason, stored as their own table; returns it."""
+    path = os.path.join(run_dir(spark, "quarantine_invalid_rows"), "quarantine")
+    staging.quarantine_invalid_rows(TableFolder(spark, tables_dir).raw()).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stage_flights_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
