@@ -1,7 +1,7 @@
-"""Column contracts of the air-traffic statistics.
+"""Column definitions of the air-traffic statistics.
 
-The dataset keeps the agency's Portuguese column names; they are the data
-contract, so every name below is spelled exactly as published.
+The dataset keeps the agency's Portuguese column names, and every consumer
+relies on them, so every name below is spelled exactly as published.
 """
 
 from __future__ import annotations
