@@ -13,6 +13,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from aerolume import jobs
 from aerolume.session import build_session
 
@@ -33,14 +35,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
     args = parser.parse_args(argv)
 
-    spark = build_session(master=args.master, app_name=f"aerolume-{args.job}")
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(master=args.master, app_name=f"aerolume-{args.job}")
     result = getattr(jobs, args.job)(spark, args.tables)
     writer = result.write.mode("overwrite")
     if args.format == "json":
         writer.option("ignoreNullFields", "false").json(args.output)
     else:
         writer.parquet(args.output)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
