@@ -8,7 +8,9 @@ def test_cli_lists_jobs_and_writes_result(spark, tmp_path):
     assert {"top_routes", "route_monthly", "monthly_refresh", "feed_landing"} <= set(job_names())
     out = str(tmp_path / "top")
     main(["top_routes", tables_dir("sf0.001"), out])
-    assert spark.read.parquet(out).count() == spark.read.parquet(out).select("ano", "natureza").count() > 0
+    from aerolume import jobs
+
+    assert spark.read.parquet(out).count() == jobs.top_routes(spark, tables_dir("sf0.001")).count() > 0
     json_out = str(tmp_path / "market")
     main(["market_monthly", tables_dir("sf0.001"), json_out, "--format", "json"])
     assert spark.read.json(json_out).count() > 0
