@@ -7,13 +7,13 @@ shuffle, so a key holding a large share of the rows stays cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolume.functions import finite_or_null, period_number, value_class
 from aerolume.plans.reports import AIRPORT_COORDS_SQL
 from aerolume.plans.marts import ROUTE_MONTHLY_SQL, SQL_ROUTE_FILTER, route_flights
-from aerolume.plans.staging import SQL_VALID_PERIOD, STAGE_FLIGHTS_SQL, _sql_dec, _sql_int, valid_period
+from aerolume.plans.staging import SQL_VALID_PERIOD, STAGE_FLIGHTS_SQL, sql_parse_decimal, sql_parse_integer, valid_period
 from aerolume.schema import (
     DECIMAL_COLUMNS,
     DESTINATION,
@@ -81,8 +81,6 @@ def natural_key_conflicts(flights: DataFrame) -> DataFrame:
 
 def carrier_name_changes(flights: DataFrame) -> DataFrame:
     """Carrier codes reported under more than one exact name, with each name's period."""
-    from pyspark.sql import Window
-
     period = period_number("ano", "mes")
     per_name = (
         flights.where(F.col("empresa_sigla").isNotNull())
@@ -173,7 +171,7 @@ def route_year_carriers(flights: DataFrame) -> DataFrame:
 
 _CLASS_SQL = {}
 for _c in NUMERIC_RAW_COLUMNS:
-    _parsed = _sql_dec(_c) if _c in DECIMAL_COLUMNS else _sql_int(_c)
+    _parsed = sql_parse_decimal(_c) if _c in DECIMAL_COLUMNS else sql_parse_integer(_c)
     _blank = f"({_c} IS NULL OR regexp_replace({_c}, '^[\\s\\x0B\\x85\\pZ]+|[\\s\\x0B\\x85\\pZ]+$', '', 'g') = '')"
     _nf = f"(isnan({_parsed}) OR isinf({_parsed}))" if _c in DECIMAL_COLUMNS else "false"
     _CLASS_SQL[_c] = (

@@ -7,12 +7,19 @@ total is NULL adds nothing to the year.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolume.functions import parse_decimal, route_key, safe_ratio, zero_if_null
-from aerolume.operators import attach_lookup, keep_first, restrict_to_keys, top_k_per_group, zero_filled_rollup
-from aerolume.plans.marts import ROUTE_MONTHLY_SQL, SQL_ROUTE_FILTER, route_flights
+from aerolume.functions import carrier_record, parse_decimal, route_key, safe_ratio, zero_if_null
+from aerolume.operators import (
+    attach_lookup,
+    keep_first,
+    nest_ordered,
+    restrict_to_keys,
+    top_k_per_group,
+    zero_filled_rollup,
+)
+from aerolume.plans.marts import MARKET_MONTHLY_SQL, ROUTE_MONTHLY_SQL, SQL_ROUTE_FILTER, route_flights
 from aerolume.plans.staging import STAGE_FLIGHTS_SQL
 from aerolume.schema import (
     DESTINATION_CODE,
@@ -97,8 +104,6 @@ def route_carrier_mix(flights: DataFrame, top: DataFrame, k: int = CARRIERS_PER_
         .groupBy(*ROUTE_KEY, "empresa_sigla", "empresa_nome")
         .agg(F.sum("passageiros_pagos").alias("_paid"))
     )
-    from pyspark.sql import Window
-
     route = Window.partitionBy(*ROUTE_KEY)
     ranked = per_carrier.withColumn("_total", F.coalesce(F.sum("_paid").over(route), F.lit(0)))
     order = [F.desc_nulls_last("_paid"), F.asc_nulls_last("empresa_sigla"), F.asc_nulls_last("empresa_nome")]
@@ -116,9 +121,6 @@ def route_carrier_mix(flights: DataFrame, top: DataFrame, k: int = CARRIERS_PER_
 
 def nested_carrier_mix(mix: DataFrame) -> DataFrame:
     """One row per route key: ``chave`` and its ordered list of carrier records."""
-    from aerolume.functions import carrier_record
-    from aerolume.operators import nest_ordered
-
     return nest_ordered(
         mix, ["chave"], "posicao",
         carrier_record("sigla", "nome", "passageiros_pagos", "pct"), "empresas",
@@ -309,8 +311,6 @@ def carrier_monthly_load_factor(market: DataFrame) -> DataFrame:
     nature and calendar month in the previous year; ``variacao_pontos`` the
     difference in load factor.  NULL when either year has no usable ratio.
     """
-    from pyspark.sql import Window
-
     keys = ("empresa_sigla", "empresa_nome", "empresa_nacionalidade", "natureza", "mes")
     lf = market.withColumn("load_factor", safe_ratio("total_rpk", "total_ask"))
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("ano")
@@ -332,8 +332,6 @@ FROM rm WHERE aeroporto_origem_uf IS NOT NULL GROUP BY ano, aeroporto_origem_uf,
 
 
 def _carrier_lf_sql() -> str:
-    from aerolume.plans.marts import MARKET_MONTHLY_SQL
-
     same = " AND ".join(f"b.{k} IS NOT DISTINCT FROM a.{k}" for k in
                         ("empresa_sigla", "empresa_nome", "empresa_nacionalidade", "natureza", "mes"))
     return f"""

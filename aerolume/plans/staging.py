@@ -98,45 +98,45 @@ def store_flights(flights: DataFrame, path: str, by_month: bool = False) -> None
 
 # --- Reference SQL (DuckDB) stating the same results over the raw table -----
 
-def _sql_int(c: str) -> str:
+def sql_parse_integer(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END"
 
 
-def _sql_dec(c: str) -> str:
+def sql_parse_decimal(c: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
         f"OR regexp_full_match({c}, '(?i)(nan|[+-]?inf(inity)?)') THEN TRY_CAST({c} AS DOUBLE) END"
     )
 
 
-def _sql_trim(c: str) -> str:
+def sql_blank_to_null(c: str) -> str:
     return f"NULLIF(regexp_replace({c}, '^[\\s\\x0B\\x85\\pZ]+|[\\s\\x0B\\x85\\pZ]+$', '', 'g'), '')"
 
 
-def _sql_typed(c: str) -> str:
+def sql_typed_column(c: str) -> str:
     if c in INTEGER_COLUMNS:
-        expr = _sql_int(c)
+        expr = sql_parse_integer(c)
     elif c in DECIMAL_COLUMNS:
-        expr = _sql_dec(c)
+        expr = sql_parse_decimal(c)
     elif c in TRIMMED_COLUMNS:
-        expr = _sql_trim(c)
+        expr = sql_blank_to_null(c)
     else:
         expr = c
     return f"{expr} AS {typed_name(c)}"
 
 
-SQL_VALID_PERIOD = f"{_sql_int('ano')} IS NOT NULL AND {_sql_int('mes')} IS NOT NULL"
+SQL_VALID_PERIOD = f"{sql_parse_integer('ano')} IS NOT NULL AND {sql_parse_integer('mes')} IS NOT NULL"
 
 # The typed flights table over ``traffic_raw``.
 STAGE_FLIGHTS_SQL = (
-    "SELECT " + ",\n  ".join(_sql_typed(c) for c in RAW_COLUMNS)
+    "SELECT " + ",\n  ".join(sql_typed_column(c) for c in RAW_COLUMNS)
     + f"\nFROM traffic_raw\nWHERE {SQL_VALID_PERIOD}"
 )
 
 # Raw rows that staging drops, with the reason.
 QUARANTINE_INVALID_ROWS_SQL = f"""
 SELECT CASE WHEN ano = 'ANO' AND mes = 'MES' THEN 'cabecalho'
-            WHEN {_sql_int('ano')} IS NULL THEN 'ano_invalido'
+            WHEN {sql_parse_integer('ano')} IS NULL THEN 'ano_invalido'
             ELSE 'mes_invalido' END AS motivo,
        {', '.join(RAW_COLUMNS)}
 FROM traffic_raw
@@ -145,6 +145,6 @@ WHERE NOT coalesce({SQL_VALID_PERIOD}, false)
 
 # Typed flights after collapsing raw rows equal in every column.
 STAGE_FLIGHTS_DISTINCT_SQL = (
-    "SELECT " + ",\n  ".join(_sql_typed(c) for c in RAW_COLUMNS)
+    "SELECT " + ",\n  ".join(sql_typed_column(c) for c in RAW_COLUMNS)
     + f"\nFROM (SELECT DISTINCT * FROM traffic_raw WHERE {SQL_VALID_PERIOD}) t"
 )
