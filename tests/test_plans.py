@@ -53,3 +53,15 @@ def test_scan_reads_only_needed_columns(spark):
 def test_route_filter_reaches_the_scan(spark):
     text = plan(jobs.route_monthly(spark, tables_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(aeroporto_de_origem_sigla)" in text or "Not(EqualTo(aeroporto_de_origem_sigla,))" in text
+
+
+def test_carrier_mix_filters_flights_with_a_broadcast_semi_join(spark):
+    text = plan(jobs.route_carrier_mix(spark, tables_dir("sf0.001")))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_rank_movement_never_windows_a_whole_year(spark):
+    text = plan(jobs.top_route_rank_movement(spark, tables_dir("sf0.001")))
+    windows = [line for line in text.splitlines() if line.strip().startswith(("Window ", "+- Window ", ":- Window "))]
+    assert "WindowGroupLimit" in text
+    assert all("row_number()" in line for line in windows)

@@ -34,6 +34,7 @@ def _read_text(folder):
 
 
 def test_json_records_strict_with_nulls_and_accents(spark, tmp_path):
+    # Made-up names and figures.
     df = spark.createDataFrame([("São Paulo", float("nan"), None, 2), ("Açaí", float("inf"), "x", 1)],
                                "nome string, v double, s string, k int")
     out = str(tmp_path / "doc.json")
@@ -46,6 +47,7 @@ def test_json_records_strict_with_nulls_and_accents(spark, tmp_path):
 
 
 def test_json_lines_and_keyed_object(spark, tmp_path):
+    # Made-up route keys and carrier lists.
     df = spark.createDataFrame([("2019|A|B", [("AA", 0.5)]), ("2019|B|A", [("BB", None)])],
                                "chave string, empresas array<struct<sigla:string,pct:double>>")
     one = str(tmp_path / "one.json")
