@@ -84,14 +84,19 @@ def store_flights(flights: DataFrame, path: str, by_month: bool = False) -> None
 
     The overwrite is static, so years absent from this run do not survive
     from an earlier one.  ``by_month`` adds month sub-partitions, so that a
-    reissued month can later be replaced alone; the raw file is ordered by
-    period, so each input split holds few months and writes few files.
+    reissued month can later be replaced alone.  Rows are first rebalanced
+    on the partition columns: adaptive execution then cuts the shuffle into
+    partitions of the advisory size, splitting a large month and merging
+    small ones, so each partition folder gets a few well-sized files instead
+    of one small file from every input task.
     """
+    keys = ("ano", "mes") if by_month else ("ano",)
     (
         flights.select(*FLIGHT_COLUMNS)
+        .hint("rebalance", *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy(*(("ano", "mes") if by_month else ("ano",)))
+        .partitionBy(*keys)
         .parquet(path)
     )
 
