@@ -14,7 +14,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,11 +43,6 @@ def iso_utc_text(instant: datetime) -> str:
     return instant.astimezone(timezone.utc).isoformat(timespec="microseconds")
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("n")), obs
-
-
 def monthly_refresh(spark: SparkSession, raw: DataFrame, airports: DataFrame, out_dir: str,
                     started: datetime | None = None, single_document: bool = True,
                     airport_order: str = "line_no") -> DataFrame:
@@ -84,9 +79,7 @@ def monthly_refresh(spark: SparkSession, raw: DataFrame, airports: DataFrame, ou
     # The four documents only read the stored tables, so they are written as
     # concurrent Spark jobs; the metadata document follows once all are done.
     def publish(name, df, write):
-        counted, obs = _counted(df, name)
-        write(counted, os.path.join(docs, f"{name}.json"))
-        return name, obs
+        return name, write(df, os.path.join(docs, f"{name}.json"))
 
     documents = [
         (ROUTES_DOCUMENT, sanitize_non_finite(top),
@@ -102,7 +95,7 @@ def monthly_refresh(spark: SparkSession, raw: DataFrame, airports: DataFrame, ou
         counts = dict(pool.map(lambda doc: publish(*doc), documents))
 
     manifest = spark.createDataFrame(
-        [(name, int(counts[name].get["n"]), stamp) for name, _, _ in documents], MANIFEST_SCHEMA
+        [(name, counts[name], stamp) for name, _, _ in documents], MANIFEST_SCHEMA
     )
     write_json_document(manifest.limit(1).select(F.lit(stamp).alias("atualizado_em")),
                         os.path.join(docs, f"{METADATA_DOCUMENT}.json"))

@@ -12,7 +12,7 @@ so it is meant only for outputs with a known bound, such as a top-n report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -27,48 +27,70 @@ def _sort_key(cols: list[str]) -> Column:
     return F.struct(*parts)
 
 
+def _write_document(spark, items: DataFrame, key: Column, text: Column, opening: str, closing: str,
+                    path: str) -> int:
+    """Write ``opening`` + items joined by ',' (in ``key`` order) + ``closing`` as one file.
+
+    Items are serialised and sorted in parallel (range partitioning); the
+    first item in order opens the document and every other one starts with
+    a comma.  Coalescing to one partition keeps the sorted order, so only
+    the final text write runs in one task, streaming, with no whole
+    document held in memory.  Returns the number of items written.
+    """
+    ordered = items.select(key.alias("_k"), text.alias("_t")).orderBy("_k").withColumn(
+        "_id", F.monotonically_increasing_id()
+    ).persist()
+    try:
+        stats = ordered.agg(F.min("_id").alias("m"), F.count(F.lit(1)).alias("n")).first()
+        first = stats["m"]
+        if first is None:
+            body = spark.createDataFrame([(opening + closing,)], "value string")
+        else:
+            lines = ordered.select(
+                F.when(F.col("_id") == first, F.concat(F.lit(opening), F.col("_t")))
+                .otherwise(F.concat(F.lit(","), F.col("_t"))).alias("value")
+            )
+            body = lines.unionByName(spark.createDataFrame([(closing,)], "value string"))
+        body.coalesce(1).write.mode("overwrite").text(path)
+        return int(stats["n"])
+    finally:
+        ordered.unpersist()
+
+
+def _counted_write(df: DataFrame, write) -> int:
+    obs = Observation("records")
+    write(df.observe(obs, F.count(F.lit(1)).alias("n")))
+    return int(obs.get["n"])
+
+
 def write_json_records(df: DataFrame, path: str, order_by: list[str] | None = None,
-                       single_document: bool = False) -> None:
-    """Write rows as JSON records, replacing ``path``.
+                       single_document: bool = False) -> int:
+    """Write rows as JSON records, replacing ``path``; returns the number written.
 
     ``single_document`` writes one JSON array sorted by ``order_by``
-    (ascending, NULL last); otherwise one object per line.
+    (ascending, NULL last); otherwise one object per line, written in
+    parallel without a sort.
     """
     if not single_document:
-        out = df.orderBy(*[F.asc_nulls_last(c) for c in order_by]) if order_by else df
-        out.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
-        return
-    record = F.struct(*[F.col(c) for c in df.columns])
+        return _counted_write(df, lambda d: d.write.mode("overwrite").options(**_JSON_OPTIONS).json(path))
+    record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), _JSON_OPTIONS)
     key = _sort_key(order_by) if order_by else F.lit(0)
-    doc = df.agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct(key.alias("k"), record.alias("r")))),
-            lambda e: e["r"],
-        ).alias("records")
-    ).select(F.coalesce(F.to_json("records", _JSON_OPTIONS), F.lit("[]")).alias("value"))
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    return _write_document(df.sparkSession, df, key, record, "[", "]", path)
 
 
 def write_json_keyed(df: DataFrame, key: str, value: str, path: str,
-                     single_document: bool = False) -> None:
-    """Write a key -> value mapping, replacing ``path``.
+                     single_document: bool = False) -> int:
+    """Write a key -> value mapping, replacing ``path``; returns the number of keys.
 
-    ``single_document`` writes one JSON object holding every key (keys must
-    be unique); otherwise each line is a one-key object.
+    ``single_document`` writes one JSON object holding every key, in key
+    order (keys must be unique); otherwise each line is a one-key object.
     """
+    pair = F.to_json(F.map_from_arrays(F.array(F.col(key)), F.array(F.col(value))), _JSON_OPTIONS)
     if single_document:
-        doc = df.agg(
-            F.map_from_entries(
-                F.array_sort(F.collect_list(F.struct(F.col(key), F.col(value))))
-            ).alias("m")
-        ).select(F.coalesce(F.to_json("m", _JSON_OPTIONS), F.lit("{}")).alias("value"))
-    else:
-        doc = df.select(
-            F.to_json(F.map_from_arrays(F.array(F.col(key)), F.array(F.col(value))),
-                      _JSON_OPTIONS).alias("value")
-        )
-    doc.coalesce(1).write.mode("overwrite").text(path) if single_document else \
-        doc.write.mode("overwrite").text(path)
+        inner = F.expr("substring(_pair, 2, length(_pair) - 2)")
+        items = df.select(F.col(key).alias("_key"), pair.alias("_pair"))
+        return _write_document(df.sparkSession, items, F.col("_key"), inner, "{", "}", path)
+    return _counted_write(df.select(pair.alias("value")), lambda d: d.write.mode("overwrite").text(path))
 
 
 def write_json_document(df: DataFrame, path: str) -> None:
