@@ -115,3 +115,32 @@ def test_monthly_refresh_counts_match_the_jobs(spark, tmp_path, scale):
     assert manifest["rotas_empresas"] == jobs.route_carrier_mix(spark, folder).select("chave").distinct().count()
     assert manifest["mercado_mensal"] == jobs.market_monthly(spark, folder).count()
     assert manifest["regional_mensal"] == jobs.regional_monthly(spark, folder).count()
+
+
+def test_airport_csv_keeps_first_complete_record_across_splits(spark, tmp_path):
+    from aerolume.plans.reports import airport_coords
+    from aerolume.sources import read_airports_csv
+
+    # Made-up directory: each code appears three times; the first line has no
+    # latitude, the second is the wanted record, the third was moved later.
+    lines = ["id,ident,type,latitude_deg,longitude_deg"]
+    n = 400
+    for i in range(n):
+        lines.append(f"{i},C{i:04d},small_airport,NA,{i}.0")
+    for i in range(n):
+        lines.append(f"{n + i},C{i:04d},small_airport,{i}.5,{i}.25")
+    for i in range(n):
+        lines.append(f"{2 * n + i},C{i:04d},closed,99.0,99.0")
+    path = tmp_path / "airports.csv"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        airports = read_airports_csv(spark, str(path))
+        assert airports.rdd.getNumPartitions() > 5
+        got = {r["ident"]: (r["latitude_deg"], r["longitude_deg"])
+               for r in airport_coords(airports, order="file_order").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(got) == n
+    assert all(got[f"C{i:04d}"] == (i + 0.5, i + 0.25) for i in range(n))
