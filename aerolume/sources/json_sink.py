@@ -68,11 +68,13 @@ def write_json_records(df: DataFrame, path: str, order_by: list[str] | None = No
     """Write rows as JSON records, replacing ``path``; returns the number written.
 
     ``single_document`` writes one JSON array sorted by ``order_by``
-    (ascending, NULL last); otherwise one object per line, written in
-    parallel without a sort.
+    (ascending, NULL last); otherwise one object per line, sorted the same
+    way across the part files, written in parallel.
     """
     if not single_document:
-        return _counted_write(df, lambda d: d.write.mode("overwrite").options(**_JSON_OPTIONS).json(path))
+        out = df.orderBy(*[F.asc_nulls_last(c) for c in order_by]) if order_by else df
+        # Counted above the sort, so the sort's sampling pass is not counted.
+        return _counted_write(out, lambda d: d.write.mode("overwrite").options(**_JSON_OPTIONS).json(path))
     record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), _JSON_OPTIONS)
     key = _sort_key(order_by) if order_by else F.lit(0)
     return _write_document(df.sparkSession, df, key, record, "[", "]", path)

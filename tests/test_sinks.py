@@ -144,3 +144,13 @@ def test_airport_csv_keeps_first_complete_record_across_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(got) == n
     assert all(got[f"C{i:04d}"] == (i + 0.5, i + 0.25) for i in range(n))
+
+
+def test_json_lines_sorted_and_counted_once(spark, tmp_path):
+    # Made-up keys, some NULL.
+    df = spark.createDataFrame([(i % 7 if i % 5 else None, i) for i in range(200)], "k int, v int").repartition(4)
+    out = str(tmp_path / "lines")
+    assert write_json_records(df, out, order_by=["k", "v"]) == 200
+    rows = [_strict(line) for line in _read_text(out).splitlines()]
+    keys = [(r["k"] is None, r["k"] if r["k"] is not None else 0, r["v"]) for r in rows]
+    assert len(rows) == 200 and keys == sorted(keys)
