@@ -154,3 +154,14 @@ def test_json_lines_sorted_and_counted_once(spark, tmp_path):
     rows = [_strict(line) for line in _read_text(out).splitlines()]
     keys = [(r["k"] is None, r["k"] if r["k"] is not None else 0, r["v"]) for r in rows]
     assert len(rows) == 200 and keys == sorted(keys)
+
+
+def test_monthly_refresh_json_lines_form(spark, tmp_path):
+    out = str(tmp_path / "refresh_lines")
+    manifest = {r["documento"]: r["registros"] for r in monthly_refresh(
+        spark, golden_raw(spark), golden_airports(spark), out, single_document=False).collect()}
+    assert manifest == {"rotas_mensal": 5, "rotas_empresas": 4, "mercado_mensal": 7, "regional_mensal": 4}
+    docs = os.path.join(out, "documents")
+    routes = [_strict(line) for line in _read_text(os.path.join(docs, "rotas_mensal.json")).splitlines()]
+    carriers = [_strict(line) for line in _read_text(os.path.join(docs, "rotas_empresas.json")).splitlines()]
+    assert len(routes) == 5 and len(carriers) == 4 and all(len(c) == 1 for c in carriers)
