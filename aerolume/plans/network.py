@@ -35,11 +35,15 @@ def one_stop_connections(flights: DataFrame) -> DataFrame:
     return two_leg_connections(flown_edges(flights), "ano", ORIGIN_CODE, DESTINATION_CODE)
 
 
-def airport_pagerank(flights: DataFrame, damping: float = PAGERANK_DAMPING) -> DataFrame:
-    """Yearly PageRank of airports on the directed network weighted by paying passengers."""
+def airport_pagerank(flights: DataFrame, damping: float = PAGERANK_DAMPING, tol: float = 1e-10) -> DataFrame:
+    """Yearly PageRank of airports on the directed network weighted by paying passengers.
+
+    ``tol`` bounds the largest relative change between rounds at which the
+    iteration stops; the remaining error is about ``tol * d / (1 - d)``.
+    """
     f = route_flights(flights).where(F.col(ORIGIN_CODE) != F.col(DESTINATION_CODE))
     weights = f.groupBy("ano", ORIGIN_CODE, DESTINATION_CODE).agg(F.sum("passageiros_pagos").alias("w"))
-    ranks = pagerank(weights.where(F.col("w") > 0), "ano", ORIGIN_CODE, DESTINATION_CODE, "w", damping)
+    ranks = pagerank(weights.where(F.col("w") > 0), "ano", ORIGIN_CODE, DESTINATION_CODE, "w", damping, tol=tol)
     return ranks.select("ano", F.col("node").alias("sigla"), "pagerank")
 
 
