@@ -28,7 +28,6 @@ from aerolume.plans import (
     staging,
     traffic,
 )
-from aerolume.schema import FEED_COLUMNS
 from aerolume.session import run_dir
 from aerolume.sources import TableFolder
 
@@ -371,7 +370,7 @@ def feed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every delivered row exactly once (checkpointed file sink); returns the landing table."""
     tables = streaming.FeedTables(run_dir(spark, "feed_landing"))
     streaming.land(_feed_stream(spark, tables_dir), tables).awaitTermination()
-    return spark.read.parquet(tables.path("landing")).select(*FEED_COLUMNS)
+    return streaming.read_landing(spark, tables)
 
 
 def feed_latest_issue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from aerolume.streaming.feed_stream import (
     FeedTables,
     land,
+    read_landing,
     read_feed_stream,
     read_latest_issue,
     read_monthly_on_time,
@@ -16,6 +17,7 @@ from aerolume.streaming.feed_stream import (
 __all__ = [
     "FeedTables",
     "land",
+    "read_landing",
     "read_feed_stream",
     "read_latest_issue",
     "read_monthly_on_time",
