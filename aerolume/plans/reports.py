@@ -19,7 +19,7 @@ from aerolume.operators import (
     top_k_per_group,
     zero_filled_rollup,
 )
-from aerolume.plans.marts import MARKET_MONTHLY_SQL, ROUTE_MONTHLY_SQL, SQL_ROUTE_FILTER, route_flights
+from aerolume.plans.marts import MARKET_MONTHLY_SQL, ROUTE_MONTHLY_SQL, route_flights
 from aerolume.plans.staging import STAGE_FLIGHTS_SQL
 from aerolume.schema import (
     DESTINATION_CODE,
