@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolume.session import work_dir
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """The rows written once to the shared checkpoint folder, so later steps and lost executors reread them."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from aerolume.llm.storage import stored
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:

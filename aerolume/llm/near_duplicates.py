@@ -18,16 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolume.llm.components import connected_components, stored
+from aerolume.llm.components import connected_components
 from aerolume.llm.hashing import byte_slices, join_hashes, lower_ascii, mix, shingle_sets
+from aerolume.llm.storage import sent_if_small, stored
 
 # 28 bands of 6 places: a pair of similarity 0.8 shares a band with probability 0.9998.
 BANDS, BAND_ROWS = 28, 6
 PLACES = BANDS * BAND_ROWS
 # Shingles ranked at once (each needs PLACES bytes).
 BLOCK = 60_000
-# Document ids sent to every task to pick the texts to compare; above it both sides are shuffled.
-BROADCAST_IDS = 2_000_000
 
 
 def superminhash(values: np.ndarray, first: np.ndarray, places: int = PLACES) -> np.ndarray:
@@ -114,10 +113,8 @@ def shingle_lists(shingle_words: int) -> Callable:
 def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are at least ``percent`` percent similar."""
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
     kind = documents.schema["doc_id"].dataType.simpleString()
-    sets = documents.join(ids, "doc_id", "left_semi").mapInArrow(shingle_lists(shingle_words), f"doc_id {kind}, shingles array<bigint>")
+    sets = documents.join(sent_if_small(ids), "doc_id", "left_semi").mapInArrow(shingle_lists(shingle_words), f"doc_id {kind}, shingles array<bigint>")
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
