@@ -26,7 +26,7 @@ from aerolume.llm.hashing import byte_slices, lower_ascii, mix, word_hashes, wor
 from aerolume.llm.storage import stored
 
 # Common words with a class of their own, classes by spelling, and one class for the end of a text.
-OWN_CLASSES, SPELLING_CLASSES = 23, 40
+OWN_CLASSES, SPELLING_CLASSES = 11, 20
 CLASSES = OWN_CLASSES + SPELLING_CLASSES + 1
 END_CLASS = CLASSES - 1
 END = np.uint64(0xE0D0E0D0E0D0E0D1)
@@ -35,8 +35,10 @@ FEATURE_BUCKETS = 1 << 13
 COMMON_WORDS = 1 << 16
 # The texts are dealt into so many parts; the weights are averaged after each.
 ROUNDS = 3
-STEP_TOKENS = 8192
-RATE = 0.5
+STEP_TOKENS = 16384
+RATE = 1.0
+# Squared gradient that every weight starts with; larger values hold rare features back.
+PRIOR = 100.0
 
 
 @dataclass(frozen=True)
@@ -86,27 +88,33 @@ def context_features(t: Tokens) -> np.ndarray:
 
 def class_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """The probability of every class after each context."""
-    z = weights[features[:, 0]]
+    z = weights.take(features[:, 0], axis=0)
     for k in range(1, features.shape[1]):
-        z = z + weights[features[:, k]]
-    z -= z.max(axis=1, keepdims=True)
-    np.exp(z, out=z)
+        z += weights.take(features[:, k], axis=0)
+    np.exp(np.clip(z, -40, 40, out=z), out=z)
     z /= z.sum(axis=1, keepdims=True)
     return z
 
 
-def gradient_steps(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-    """Adaptive gradient steps over the tokens in order, changing ``weights`` and ``squares`` in place."""
+def gradient_steps(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray,
+                   draws: np.random.Generator) -> None:
+    """Adaptive gradient steps over the tokens in order, changing ``weights`` and ``squares`` in place.
+
+    The gradient is the expected class less the observed one.  The expected
+    class is drawn from the model once per token, which is right on average and
+    touches one weight per feature instead of one per class.
+    """
+    many, size = weights.shape[1], weights.size
     for a in range(0, len(classes), STEP_TOKENS):
         f, y = features[a : a + STEP_TOKENS], classes[a : a + STEP_TOKENS]
-        slope = class_chances(weights, f)
-        slope[np.arange(len(y)), y] -= 1
-        flat = f.reshape(-1)
-        order = np.argsort(flat, kind="stable")
-        seen, begin = np.unique(flat[order], return_index=True)
-        total = np.add.reduceat(slope[order // f.shape[1]], begin, axis=0)
-        squares[seen] += (total * total).mean(axis=1)
-        weights[seen] -= (RATE / np.sqrt(squares[seen] + 1e-6))[:, None] * total / f.shape[1]
+        mass = class_chances(weights, f).cumsum(axis=1)
+        drawn = np.minimum((mass < draws.random(len(y), np.float32)[:, None]).sum(axis=1), many - 1)
+        slope = np.bincount((f * many + drawn[:, None]).ravel(), minlength=size)
+        slope -= np.bincount((f * many + y[:, None]).ravel(), minlength=size)
+        at = np.flatnonzero(slope)
+        step = slope[at].astype(np.float32)
+        squares[at] += step * step
+        weights.reshape(-1)[at] -= RATE * step / np.sqrt(squares[at]) / f.shape[1]
 
 
 def _count(own: np.ndarray) -> Callable:
@@ -124,13 +132,14 @@ def _count(own: np.ndarray) -> Callable:
 
 def _train(own: np.ndarray, weights: np.ndarray) -> Callable:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mine, squares = weights.copy(), np.ones(len(weights), np.float32)
+        mine, squares = weights.copy(), np.full(weights.size, PRIOR, np.float32)
+        draws = np.random.default_rng(0)
         tokens = np.zeros(len(weights))
         for batch in batches:
             for _, data, offsets in byte_slices(batch.column("text")):
                 t = tokens_of(data, offsets, own)
                 features = context_features(t)
-                gradient_steps(mine, squares, features, t.classes)
+                gradient_steps(mine, squares, features, t.classes, draws)
                 tokens += np.bincount(features.reshape(-1), minlength=len(weights))
         seen = np.flatnonzero(tokens)
         change = (mine[seen] - weights[seen]).astype(np.float32)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -29,6 +30,8 @@ stupide imbécile connard connasse salaud merde débile ordure
 estúpido estúpida idiota imbécil basura mierda cabrón gilipollas puta
 """.split())
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine tu te toi ton vous votre tú ti usted eres".split())
+_INSULTS = frozenset(w.encode() for w in INSULTS)
+_SECOND_PERSON = frozenset(w.encode() for w in SECOND_PERSON)
 NEAR = 4
 DISGUISE = str.maketrans("013457@$!", "oieastasi")
 # Labelled documents used at most: half give the learned words and the calibration, half the trees.
@@ -37,30 +40,41 @@ LEARNED_WORDS = 200
 TREES, DEPTH, SEED = 20, 3, 7
 FEATURES = ["listed", "learned", "hits", "near_person", "capitals", "exclaims", "punctuation", "disguised", "drawn_out"]
 
-_WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"\b(?=\w*[^\W\d_])[^\W_]*[013457@$!][^\W_]+")
+# Every ASCII character but letters becomes a space; bytes of other letters stay.
+_LETTERS_ONLY = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
+_TYPOGRAPHIC = re.compile("[\u00a0\u00a1\u00ab\u00bb\u00bf\u2010-\u206f\u3000-\u3002]")
 _UPPER = re.compile(r"[A-ZÀ-ÖØ-Þ]")
-_DRAWN = re.compile(r"([^\W\d_])\1{3,}")
+_DISGUISE_MARK = re.compile(r"[^\W_][013457@$!]+[^\W_]")
+_DISGUISED = re.compile(r"(?=\S*[^\W\d_])[^\W_]*[013457@$!][^\W_]+")
 
 
-def features(text: str, learned: frozenset[str]) -> list[float]:
+def _drawn_out(letters: bytes) -> int:
+    """Places where one letter stands four times in a row."""
+    b = np.frombuffer(letters, np.uint8)
+    same = (b[1:] == b[:-1]) & (b[1:] != 32)
+    return int(np.count_nonzero(same[2:] & same[1:-1] & same[:-2]))
+
+
+def features(text: str, learned: frozenset[bytes]) -> list[float]:
     """The values of ``FEATURES`` for one text; all 0 for a text without words."""
-    low = text.lower()
-    tokens = _WORD.findall(low)
+    low = _TYPOGRAPHIC.sub(" ", text.lower())
+    letters = low.encode("utf-8", "replace").translate(_LETTERS_ONLY)
+    tokens = letters.split()
     if not tokens:
         return [0.0] * len(FEATURES)
-    listed = [i for i, w in enumerate(tokens) if w in INSULTS]
-    known = sum(w in learned for w in tokens)
-    near = sum(not SECOND_PERSON.isdisjoint(tokens[max(0, i - NEAR) : i + NEAR + 1]) for i in listed)
-    disguised = sum(w.translate(DISGUISE) in INSULTS for w in _DISGUISED.findall(low))
+    listed = [i for i, w in enumerate(tokens) if w in _INSULTS]
+    known = sum(map(learned.__contains__, tokens))
+    near = sum(not _SECOND_PERSON.isdisjoint(tokens[max(0, i - NEAR) : i + NEAR + 1]) for i in listed)
+    disguised = 0
+    if _DISGUISE_MARK.search(low):
+        disguised = sum(w.translate(DISGUISE) in INSULTS for w in _DISGUISED.findall(low))
     n, chars = len(tokens), len(text)
-    upper = len(_UPPER.findall(text))
-    marks = chars - sum(map(len, tokens)) - text.count(" ") - text.count("\n")
-    return [len(listed) / n, known / n, float(min(len(listed) + known, 20)), near / n, upper / chars,
-            text.count("!") / chars, marks / chars, disguised / n, len(_DRAWN.findall(low)) / n]
+    marks = letters.count(b" ") - text.count(" ") - text.count("\n")
+    return [len(listed) / n, known / n, float(min(len(listed) + known, 20)), near / n, len(_UPPER.findall(text)) / chars,
+            text.count("!") / chars, marks / chars, disguised / n, _drawn_out(letters) / n]
 
 
-def _measure(learned: frozenset[str]) -> Callable:
+def _measure(learned: frozenset[bytes]) -> Callable:
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             frame["features"] = [features(t or "", learned) for t in frame["text"]]
@@ -69,7 +83,7 @@ def _measure(learned: frozenset[str]) -> Callable:
     return measure
 
 
-def learned_insults(labelled: DataFrame) -> frozenset[str]:
+def learned_insults(labelled: DataFrame) -> frozenset[bytes]:
     """The words that most set toxic texts apart: in at least 2% of them, and five of them, and ten times as common as elsewhere."""
     totals = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     toxic, clean = (float(x or 0) for x in totals)
@@ -79,7 +93,7 @@ def learned_insults(labelled: DataFrame) -> frozenset[str]:
     ).where((F.col("t") >= 5) & (F.col("t") >= 0.02 * toxic))
     lift = (F.col("t") / max(toxic, 1)) / ((F.col("c") + 1) / (clean + 1))
     top = counts.withColumn("lift", lift).where("lift >= 10").orderBy(F.desc("lift"), "word").limit(LEARNED_WORDS)
-    return frozenset(r["word"] for r in top.collect())
+    return frozenset(r["word"].encode() for r in top.collect())
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
