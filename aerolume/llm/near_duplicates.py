@@ -110,16 +110,35 @@ def shingle_lists(shingle_words: int) -> Callable:
     return lists
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are at least ``percent`` percent similar."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+def _sets_of(ids: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, shingles`` of the stored ``ids``."""
     kind = documents.schema["doc_id"].dataType.simpleString()
-    sets = documents.join(sent_if_small(ids), "doc_id", "left_semi").mapInArrow(shingle_lists(shingle_words), f"doc_id {kind}, shingles array<bigint>")
+    chosen = documents.join(sent_if_small(ids), "doc_id", "left_semi")
+    return chosen.mapInArrow(shingle_lists(shingle_words), f"doc_id {kind}, shingles array<bigint>")
+
+
+def _compared(pairs: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
+    """The pairs ``a, b`` with how many shingles they have in common and in all, from their full sets."""
+    sets = _sets_of(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), documents, shingle_words)
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    similar = 100 * both >= percent * (F.size("x") + F.size("y") - both)
-    return pairs.join(one, "a").join(other, "b").where(similar).select("a", "b")
+    return pairs.join(one, "a").join(other, "b").select(
+        "a", "b", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("both")
+    ).select("a", "b", "common", (F.col("both") - F.col("common")).alias("all"))
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """``bucket, doc_id, n, hub`` of all band buckets with two members or more.
+
+    The hub is the member that meets the most others over all its buckets: in a
+    family of copies that is one close to the common original.
+    """
+    buckets = members.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = stored(buckets.join(sizes, "bucket"))
+    met = shared.groupBy("doc_id").agg(F.sum("size").alias("met"))
+    hubs = shared.join(met, "doc_id").groupBy("bucket").agg(F.max(F.struct("met", "doc_id"))["doc_id"].alias("hub"))
+    return stored(shared.drop("size").join(hubs, "bucket"))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -134,9 +153,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
     Documents with equal sets are one class from the start and only its
     smallest member goes on.  Each band bucket first compares its members with
-    its smallest one; after grouping, what is still apart within a bucket is
-    compared with all that it is apart from.  So a bucket of thousands of
-    copies costs about one comparison each, and no proposed pair is left out.
+    one of them; after grouping, what is still apart within a bucket is compared
+    with all that it is apart from, unless it shares too few shingles with
+    anything to be linked at all.  So a bucket of thousands of copies costs
+    about one comparison each, and no proposed link is lost.
     """
     documents = documents.select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -146,18 +166,18 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     full = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = full.groupBy("s1", "s2").agg(F.min("doc_id").alias("first"))
     members = full.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    buckets = members.select("doc_id", F.explode("bands").alias("bucket"))
-    hubs = buckets.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    shared = stored(buckets.join(hubs.where("hub != last").drop("last"), "bucket"))
+    shared = _shared_buckets(members)
 
-    near = shared.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    tried = stored(near)
-    links = stored(_confirmed(tried, documents, shingle_words, percent))
+    near = shared.where("doc_id != hub").select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b"))
+    tried = stored(near.distinct())
+    similar = 100 * F.col("common") >= percent * F.col("all")
+    measured = stored(_compared(tried, documents, shingle_words))
+    links = measured.where(similar).select("a", "b")
     groups = connected_components(links, "a", "b")
 
-    apart = stored(_still_apart(shared, groups).join(tried, ["a", "b"], "left_anti"))
+    apart = stored(_still_apart(shared, groups, measured, documents, shingle_words, percent).join(tried, ["a", "b"], "left_anti"))
     if not apart.isEmpty():
-        more = _confirmed(apart, documents, shingle_words, percent)
+        more = _compared(apart, documents, shingle_words).where(similar).select("a", "b")
         groups = connected_components(links.unionByName(more), "a", "b")
 
     labels = groups.select(F.col("node").alias("first"), "component")
@@ -168,19 +188,43 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _still_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of one bucket in different groups, for all buckets that hold several groups."""
-    named = shared.select("bucket", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
+def _still_apart(shared: DataFrame, groups: DataFrame, measured: DataFrame, documents: DataFrame, shingle_words: int,
+                 percent: int) -> DataFrame:
+    """Pairs ``a < b`` of one bucket in different groups that could still be linked.
+
+    A link needs ``common >= percent / (100 + percent) * (both sizes together)``.
+    A document has no more in common with any other than its shingles that occur
+    in at least two documents, so that count, against the smallest size in the
+    bucket, rules out documents without comparing pairs.  And since Jaccard
+    distances obey the triangle inequality, two documents whose distances to
+    their bucket's hub differ by more than a link allows cannot be linked.
+    """
+    far = F.lit(1.0) - F.col("common") / F.col("all")
+    ways = measured.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), far.alias("far")).unionByName(
+        measured.select(F.col("b").alias("hub"), F.col("a").alias("doc_id"), far.alias("far"))
+    )
+    placed = shared.join(ways, ["hub", "doc_id"], "left").na.fill(0.0, ["far"])
+    named = placed.select("bucket", "doc_id", "n", "far").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", "n", "far", F.coalesce("component", "doc_id").alias("component")
     )
-    sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"), F.min("n").alias("low"))
     mixed = sizes.groupBy("bucket").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("groups")
+        F.max(F.struct("members", "component"))["component"].alias("main"), F.min("low").alias("low"),
+        F.count(F.lit(1)).alias("groups"),
     ).where("groups > 1").drop("groups")
     named = stored(named.join(mixed, "bucket"))
+
+    shingles = _sets_of(stored(named.select("doc_id").distinct()), documents, shingle_words).select(
+        "doc_id", F.explode("shingles").alias("shingle")
+    )
+    repeated = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+    held = shingles.join(repeated, "shingle").groupBy("doc_id").agg(F.count(F.lit(1)).alias("held"))
+    able = stored(named.join(held, "doc_id").where((100 + percent) * F.col("held") >= percent * (F.col("n") + F.col("low"))))
+
     # Within the largest group all are joined already, so one side is always a smaller group.
-    smaller = named.where("component != main").select("bucket", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
-    every = named.select("bucket", F.col("doc_id").alias("y"), F.col("component").alias("cy"))
-    return smaller.join(every, "bucket").where("cx != cy").select(
+    smaller = able.where("component != main").select("bucket", F.col("doc_id").alias("x"), F.col("component").alias("cx"), F.col("far").alias("fx"))
+    every = able.select("bucket", F.col("doc_id").alias("y"), F.col("component").alias("cy"), F.col("far").alias("fy"))
+    near = F.abs(F.col("fx") - F.col("fy")) <= 1 - percent / 100 + 1e-9
+    return smaller.join(every, "bucket").where((F.col("cx") != F.col("cy")) & near).select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
     ).distinct()
