@@ -77,7 +77,7 @@ def context_features(t: Tokens) -> np.ndarray:
     """Five feature buckets per token: always on, last word, the one before it, and two of their classes."""
     n = len(t.hashes)
     place = np.arange(n) - np.repeat(t.first[:-1], np.diff(t.first))
-    back = lambda x, k, none: np.where(place >= k, np.concatenate([np.full(min(k, n), none, x.dtype), x[: n - k]]), none)
+    back = lambda x, k, none: np.where(place >= k, np.concatenate([np.full(min(k, n), none, x.dtype), x[: max(n - k, 0)]]), none)
     w1, w2 = back(t.hashes, 1, np.uint64(1)), back(t.hashes, 2, np.uint64(1))
     c1, c2, c3 = (back(t.classes, k, END_CLASS).astype(np.uint64) for k in (1, 2, 3))
     many = np.uint64(CLASSES)

@@ -18,6 +18,8 @@ SYMBOLS = "#*$%&|<>"
 # Hash buckets of the n-gram counts, and the trusted documents used at most.
 BUCKETS = 10_000
 TRUSTED_DOCUMENTS = 50_000
+# Occurrences added to both sides of every ratio.
+PRIOR = 10.0
 # Documents below this log-likelihood ratio (nats per n-gram) are rejected.
 MIN_RATIO = -0.05
 REPEAT_WINDOW = 8
@@ -40,7 +42,7 @@ def ngram_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ``trusted`` holds the ``doc_id`` of documents known to be good; at most
     ``TRUSTED_DOCUMENTS`` of them (those of smallest hash) form the target.
-    The raw side counts every document.  Add-one smoothing on both sides.
+    The raw side counts every document.  ``PRIOR`` keeps rare buckets near 0.
     """
     chosen = (
         trusted.select("doc_id").dropna().distinct()
@@ -57,10 +59,12 @@ def ngram_ratios(documents: DataFrame, trusted: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("bucket", "target", "raw"))).alias("cells"),
         F.sum("target").alias("targets"), F.sum("raw").alias("raws"),
     )
-    return gathered.select(F.transform(
-        "cells",
-        lambda c: F.log((c["target"] + 1) / (F.col("targets") + BUCKETS)) - F.log((c["raw"] + 1) / (F.col("raws") + BUCKETS)),
-    ).alias("ratios"))
+    # What the trusted share of a bucket would be if trusted text were like the rest; the document that is
+    # being judged holds the n-gram itself, so that occurrence is left out.
+    expected = lambda c: F.greatest(c["raw"] - 1, F.lit(0)) * F.col("targets") / F.greatest("raws", F.lit(1))
+    return gathered.select(
+        F.transform("cells", lambda c: F.log((c["target"] + PRIOR) / (expected(c) + PRIOR))).alias("ratios")
+    )
 
 
 def _covered(windows: Column) -> Column:
