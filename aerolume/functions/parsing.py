@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from aerolume.functions.text import strip_whitespace
 
 # Whole numbers: an optional sign and decimal digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal numbers with '.' as the decimal point and an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Non-finite spellings that are kept as NaN or infinity.
-NON_FINITE_PATTERN = r"^(?i)(nan|[+-]?inf(inity)?)$"
+NON_FINITE_PATTERN = r"^(?i)(nan|[+-]?inf(inity)?)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -28,7 +28,7 @@ from aerolume.plans import (
     staging,
     traffic,
 )
-from aerolume.session import run_dir
+from aerolume.session import home_dir, run_dir
 from aerolume.sources import TableFolder
 
 
@@ -61,7 +61,7 @@ def stage_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rows whose year or month does not parse are dropped.
     """
-    path = os.path.join(run_dir(spark, "stage_flights"), "flights")
+    path = os.path.join(home_dir(spark, "stage_flights", tables_dir), "flights")
     staging.store_flights(_flights(spark, tables_dir), path)
     return incremental.read_flights(spark, path)
 
@@ -359,11 +359,12 @@ def hops_from_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Feed ---------------------------------------------------------------------------
 
-FEED_FILE = "traffic_feed.parquet"
+# As a pattern, the path finds the table's files whether it is one file or a folder of parts.
+FEED_FILES = "traffic_feed.parque[t]"
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streaming.read_feed_stream(spark, tables_dir, glob=FEED_FILE)
+    return streaming.read_feed_stream(spark, os.path.join(tables_dir, FEED_FILES))
 
 
 def feed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,7 +409,7 @@ def feed_reissue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_feed_into_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the snapshot's flights, then replace the months the feed reissued."""
     tables = TableFolder(spark, tables_dir)
-    flights_path = os.path.join(run_dir(spark, "merge_feed_into_flights"), "flights")
+    flights_path = os.path.join(home_dir(spark, "merge_feed_into_flights", tables_dir), "flights")
     staging.store_flights(staging.stage_flights(tables.raw()), flights_path, by_month=True)
     incremental.merge_feed_months(feed.latest_issue(tables.feed()), flights_path)
     return incremental.read_flights(spark, flights_path)
@@ -417,7 +418,7 @@ def merge_feed_into_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_changed_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store flights and their monthly route aggregate, merge the feed, refresh changed months only."""
     tables = TableFolder(spark, tables_dir)
-    root = run_dir(spark, "refresh_changed_months")
+    root = home_dir(spark, "refresh_changed_months", tables_dir)
     flights_path = os.path.join(root, "flights")
     aggregate_path = os.path.join(root, "route_monthly")
     staging.store_flights(staging.stage_flights(tables.raw()), flights_path, by_month=True)
@@ -432,7 +433,7 @@ def refresh_changed_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage, aggregate and publish the dashboard documents; returns the record-count manifest."""
     tables = TableFolder(spark, tables_dir)
-    out_dir = run_dir(spark, "monthly_refresh")
+    out_dir = home_dir(spark, "monthly_refresh", tables_dir)
     return refresh.monthly_refresh(spark, tables.raw(), tables.airports(), out_dir)
 
 

@@ -9,11 +9,14 @@ of replaying every round, and plans stay small.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolume.session import work_dir
 
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -88,10 +91,6 @@ def two_leg_connections(legs: DataFrame, group: str, src: str, dst: str, salt: i
     return no_direct.select(group, F.col("a").alias(src), F.col("c").alias(dst), "escalas")
 
 
-# Largest rank vector (nodes over all groups) sent whole to every task.
-BROADCAST_NODE_LIMIT = 2_000_000
-
-
 def pagerank(edges: DataFrame, group: str, src: str, dst: str, weight: str, damping: float = 0.85,
              max_iter: int = 500, tol: float = 1e-10, check_every: int = 5) -> DataFrame:
     """Weighted PageRank per group; the mass of nodes without out-links is spread evenly.
@@ -105,11 +104,10 @@ def pagerank(edges: DataFrame, group: str, src: str, dst: str, weight: str, damp
 
     Each round joins the edges with the current vector and sums the
     contributions per node, with the teleport term added in the same
-    aggregation.  The vector has one row per node, so when the counted node
-    total is at most ``BROADCAST_NODE_LIMIT`` it is broadcast and the edges
-    never move; otherwise both sides are shuffled.  Rounds are chained
-    lazily and checkpointed every ``check_every`` rounds, when the largest
-    relative change is compared with ``tol``.  Returns ``group, node, pagerank``.
+    aggregation.  Rounds are chained lazily and checkpointed every
+    ``check_every`` rounds, when the largest relative change is compared with
+    ``tol``; ranks that have not settled after ``max_iter`` rounds are an error.
+    Returns ``group, node, pagerank``.
     """
     e = edges.select(group, F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
     out_w = e.groupBy(group, "u").agg(F.sum("w").alias("out_w"))
@@ -124,12 +122,10 @@ def pagerank(edges: DataFrame, group: str, src: str, dst: str, weight: str, damp
     n = nodes.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias("n"))
     base = _checkpoint(nodes.join(n, group).select(group, "node", (F.lit(1 - d) / F.col("n")).alias("t"),
                                                    (F.lit(1.0) / F.col("n")).alias("x")))
-    small = base.count() <= BROADCAST_NODE_LIMIT
     teleport = base.select(group, "node", F.col("t").alias("c"))
     x = base.select(group, "node", "x")
     for i in range(1, max_iter + 1):
         vec = x.select(group, F.col("node").alias("u"), "x")
-        vec = F.broadcast(vec) if small else vec
         contrib = trans.join(vec, [group, "u"]).select(group, "node", (F.col("x") * F.col("p")).alias("c"))
         step = contrib.unionByName(teleport).groupBy(group, "node").agg(F.sum("c").alias("x"))
         if i % check_every == 0 or i == max_iter:
@@ -140,11 +136,13 @@ def pagerank(edges: DataFrame, group: str, src: str, dst: str, weight: str, damp
                 break
         else:
             x = step
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} rounds")
     total = x.groupBy(group).agg(F.sum("x").alias("_sum"))
     return x.join(total, group).select(group, "node", (F.col("x") / F.col("_sum")).alias("pagerank"))
 
 
-def connected_components(edges: DataFrame, group: str, src: str, dst: str, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, group: str, src: str, dst: str) -> DataFrame:
     """Per group, each node's component labelled by its smallest node, and the component size.
 
     Minimum-label propagation: every round each node takes the smallest
@@ -161,7 +159,7 @@ def connected_components(edges: DataFrame, group: str, src: str, dst: str, max_i
     adj = _checkpoint(adj)
     nodes = edges.select(group, a.alias("node")).unionByName(edges.select(group, b.alias("node"))).distinct()
     labels = _checkpoint(nodes.select(group, "node", F.col("node").alias("label")))
-    for _ in range(max_iter):
+    while True:
         incoming = (
             adj.join(labels.select(group, F.col("node").alias("x"), "label"), [group, "x"])
             .groupBy(group, F.col("y").alias("node"))
@@ -180,7 +178,7 @@ def connected_components(edges: DataFrame, group: str, src: str, dst: str, max_i
     return labels.join(sizes, [group, "label"]).select(group, "node", F.col("label").alias("component"), "size")
 
 
-def bfs_hops(edges: DataFrame, group: str, src: str, dst: str, sources: DataFrame, max_iter: int = 10000) -> DataFrame:
+def bfs_hops(edges: DataFrame, group: str, src: str, dst: str, sources: DataFrame) -> DataFrame:
     """Fewest directed edges from a start node to every reachable node, per group.
 
     ``sources`` holds a ``node`` column: the start, in every group where it
@@ -192,7 +190,7 @@ def bfs_hops(edges: DataFrame, group: str, src: str, dst: str, sources: DataFram
     start = present.join(F.broadcast(sources.select("node").distinct()), "node", "left_semi").select(group, "node")
     visited = _checkpoint(start.withColumn("hops", F.lit(0)))
     frontier = visited
-    for k in range(1, max_iter + 1):
+    for k in count(1):
         reached = (
             e.join(frontier.select(group, F.col("node").alias("u")), [group, "u"])
             .select(group, F.col("v").alias("node")).distinct()

@@ -50,31 +50,15 @@ def carrier_network_size(flights: DataFrame) -> DataFrame:
     return airports.join(routes, ["empresa_sigla", "ano"]).select("empresa_sigla", "ano", "aeroportos", "rotas")
 
 
-# Groups whose sketch estimate is below this many routes are counted exactly.
-EXACT_BELOW = 2000
-
-
-def approx_routes_per_carrier(flights: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_routes_per_carrier(flights: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Estimated distinct directed routes per carrier and year.
 
-    A HyperLogLog++ sketch (fixed size per group, merged across tasks)
-    estimates every group.  For small sets the sketch counts occupied
-    registers, and a single collision among a handful of routes is already
-    a large relative error, so groups estimated below ``exact_below`` are
-    recounted exactly; that recount touches only small groups, so its cost
-    is bounded.  Large groups keep the estimate, whose relative standard
-    deviation is ``rsd``.
+    One sketch of at most 2^``log_buckets`` registers per group, merged across
+    tasks.  It lists small sets exactly and only estimates large ones.
     """
-    pair = F.struct(ORIGIN_CODE, DESTINATION_CODE)
-    legs = flown_legs(flights).select("empresa_sigla", "ano", pair.alias("_pair"))
-    estimate = legs.groupBy("empresa_sigla", "ano").agg(F.approx_count_distinct("_pair", rsd).alias("_est"))
-    small = estimate.where(F.col("_est") < exact_below).select("empresa_sigla", "ano")
-    exact = (
-        legs.join(small, ["empresa_sigla", "ano"], "left_semi")
-        .groupBy("empresa_sigla", "ano").agg(F.count_distinct("_pair").alias("_exact"))
-    )
-    return estimate.join(exact, ["empresa_sigla", "ano"], "left").select(
-        "empresa_sigla", "ano", F.coalesce("_exact", "_est").cast("double").alias("rotas_aprox")
+    pair = F.xxhash64(ORIGIN_CODE, DESTINATION_CODE)
+    return flown_legs(flights).groupBy("empresa_sigla", "ano").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(pair, F.lit(log_buckets))).cast("double").alias("rotas_aprox")
     )
 
 

@@ -4,8 +4,9 @@ Shared results are stored once and read back (the typed flights, the
 monthly route mart and the top routes), so each later step starts from a
 short plan instead of recomputing from the raw text.  Documents are written
 one by one, each replacing its previous version, and the metadata document
-with the run's start time is written last, as the mark of a complete run; a
-rerun after a stop rewrites every output.
+with the run's start time is written last, as the mark of a complete run (it
+holds null while a run is under way or was stopped); a rerun after a stop
+rewrites every output.
 """
 
 from __future__ import annotations
@@ -63,6 +64,10 @@ def monthly_refresh(spark: SparkSession, raw: DataFrame, airports: DataFrame, ou
     stamp = iso_utc_text(started)
     docs = os.path.join(out_dir, "documents")
 
+    # The mark of an earlier complete run goes first, so that a stopped run leaves none.
+    mark = os.path.join(docs, f"{METADATA_DOCUMENT}.json")
+    write_json_document(spark.range(1).select(F.lit(None).cast("string").alias("atualizado_em")), mark)
+
     flights_path = os.path.join(out_dir, "flights")
     staging.store_flights(staging.stage_flights(raw), flights_path)
     flights = read_flights(spark, flights_path)
@@ -97,6 +102,5 @@ def monthly_refresh(spark: SparkSession, raw: DataFrame, airports: DataFrame, ou
     manifest = spark.createDataFrame(
         [(name, counts[name], stamp) for name, _, _ in documents], MANIFEST_SCHEMA
     )
-    write_json_document(manifest.limit(1).select(F.lit(stamp).alias("atualizado_em")),
-                        os.path.join(docs, f"{METADATA_DOCUMENT}.json"))
+    write_json_document(spark.range(1).select(F.lit(stamp).alias("atualizado_em")), mark)
     return manifest

@@ -51,12 +51,13 @@ def stage_flights(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return raw.where(valid_period()).select(*typed_columns(extra))
 
 
-def quarantine_invalid_rows(raw: DataFrame) -> DataFrame:
+def quarantine_invalid_rows(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The raw rows that staging drops, each with the reason, all columns unchanged.
 
     ``motivo`` is 'cabecalho' for a stray header line (year 'ANO' and month
     'MES'), else 'ano_invalido' when the year does not parse, else
-    'mes_invalido'.
+    'mes_invalido'.  ``extra`` names further columns that are kept, such as a
+    feed file's name and arrival time.
     """
     ano_ok = parse_integer("ano").isNotNull()
     reason = (
@@ -65,7 +66,7 @@ def quarantine_invalid_rows(raw: DataFrame) -> DataFrame:
         .otherwise(F.lit("mes_invalido"))
     )
     return raw.where(~F.coalesce(valid_period(), F.lit(False))).select(
-        reason.alias("motivo"), *RAW_COLUMNS
+        reason.alias("motivo"), *extra, *RAW_COLUMNS
     )
 
 

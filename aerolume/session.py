@@ -8,6 +8,7 @@ setting (a laptop or a test) gets a fresh private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -97,6 +98,11 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def home_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The lasting folder of a job's results over one folder of tables; a later run replaces them there."""
+    return os.path.join(work_dir(spark), job, hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the work folder for one run of a job."""
     return os.path.join(work_dir(spark), job, uuid.uuid4().hex)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Spellings of a missing value in the downloaded directory.
+MISSING = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+           "NULL", "NaN", "None", "n/a", "nan", "null")
+
 
 def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the directory as text, with a ``file_order`` column.
+    """Read the directory as text, with a ``file_order`` column; the spellings in ``MISSING`` are NULL.
 
     File order exists only at the scan, so it is captured there as a
     comparable struct: the file name, the start of the split and a
@@ -26,4 +30,4 @@ def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return df.withColumn("file_order", order)
+    return df.select(*[F.when(~F.col(c).isin(*MISSING), F.col(c)).alias(c) for c in df.columns], order.alias("file_order"))

@@ -8,21 +8,25 @@ from pyspark.sql import types as T
 
 from aerolume.schema import RAW_COLUMNS
 
+# Rows per written file at most.
+FILE_ROWS = 500_000
 # Marks a quoted empty field ("") while parsing, so that it comes back as the
 # empty string while an unquoted empty field is NULL; the two differ as
 # group keys and in distinct counts.
 _EMPTY_MARK = "\u0001<empty>\u0001"
 
 
-def read_raw_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = RAW_COLUMNS) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = RAW_COLUMNS,
+                 line_breaks: bool = True) -> DataFrame:
     """Read the statistics file with a fixed all-text schema, never inferred.
 
     Exactly one header line per file is skipped; later header lines are
     data and are dropped by staging because their year does not parse.
     ``columns`` gives the physical column order of the file.  An unquoted
-    empty field is NULL, a quoted empty field the empty string.  Lines are
-    split without multi-line parsing, so a large file is read in parallel
-    splits.
+    empty field is NULL, a quoted empty field the empty string.  A quoted value
+    may hold line breaks, so each file is read by one task; set
+    ``line_breaks=False`` for a very large file known to have none, which is then
+    read in parallel splits.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     df = (
@@ -30,6 +34,7 @@ def read_raw_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = RAW_
         .option("sep", ";")
         .option("header", "true")
         .option("encoding", "UTF-8")
+        .option("multiLine", str(line_breaks).lower())
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", _EMPTY_MARK)
@@ -47,10 +52,11 @@ def write_raw_csv(df: DataFrame, path: str) -> None:
 
     NULL is an unquoted empty field and the empty string a quoted one, and
     surrounding whitespace is kept, so ``read_raw_csv`` returns the same
-    rows.
+    rows.  Files hold at most ``FILE_ROWS`` rows, so that they are read in parallel.
     """
     (
         df.select(*RAW_COLUMNS).write.mode("overwrite")
+        .option("maxRecordsPerFile", str(FILE_ROWS))
         .option("sep", ";")
         .option("header", "true")
         .option("quote", '"')
