@@ -128,12 +128,12 @@ def _compared(pairs: DataFrame, documents: DataFrame, shingle_words: int) -> Dat
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
-    """``bucket, doc_id, n, hub`` of all band buckets with two members or more.
+    """``bucket, doc_id, hub`` of all band buckets with two members or more.
 
     The hub is the member that meets the most others over all its buckets: in a
     family of copies that is one close to the common original.
     """
-    buckets = members.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
+    buckets = members.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored(buckets.join(sizes, "bucket"))
     met = shared.groupBy("doc_id").agg(F.sum("size").alias("met"))
@@ -153,10 +153,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
     Documents with equal sets are one class from the start and only its
     smallest member goes on.  Each band bucket first compares its members with
-    one of them; after grouping, what is still apart within a bucket is compared
-    with all that it is apart from, unless it shares too few shingles with
-    anything to be linked at all.  So a bucket of thousands of copies costs
-    about one comparison each, and no proposed link is lost.
+    one of them, its hub; after grouping, documents that met the same hub but
+    are still apart are compared if they differ from it in enough of the same
+    places to be linked.  So a bucket of thousands of copies costs about one
+    comparison each, and no proposed link is lost.
     """
     documents = documents.select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -171,11 +171,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     near = shared.where("doc_id != hub").select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b"))
     tried = stored(near.distinct())
     similar = 100 * F.col("common") >= percent * F.col("all")
-    measured = stored(_compared(tried, documents, shingle_words))
-    links = measured.where(similar).select("a", "b")
+    links = stored(_compared(tried, documents, shingle_words).where(similar).select("a", "b"))
     groups = connected_components(links, "a", "b")
 
-    apart = stored(_still_apart(shared, groups, measured, documents, shingle_words, percent).join(tried, ["a", "b"], "left_anti"))
+    apart = stored(_still_apart(shared, groups, documents, shingle_words, percent).join(tried, ["a", "b"], "left_anti"))
     if not apart.isEmpty():
         more = _compared(apart, documents, shingle_words).where(similar).select("a", "b")
         groups = connected_components(links.unionByName(more), "a", "b")
@@ -188,43 +187,64 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _still_apart(shared: DataFrame, groups: DataFrame, measured: DataFrame, documents: DataFrame, shingle_words: int,
-                 percent: int) -> DataFrame:
-    """Pairs ``a < b`` of one bucket in different groups that could still be linked.
+def _still_apart(shared: DataFrame, groups: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs ``a < b`` in different groups that met the same hub and could still be linked.
 
-    A link needs ``common >= percent / (100 + percent) * (both sizes together)``.
-    A document has no more in common with any other than its shingles that occur
-    in at least two documents, so that count, against the smallest size in the
-    bucket, rules out documents without comparing pairs.  And since Jaccard
-    distances obey the triangle inequality, two documents whose distances to
-    their bucket's hub differ by more than a link allows cannot be linked.
+    Copies of one text have most shingles in common, so they are told apart by
+    where they differ from their hub: its shingles that a document lacks, and
+    those that the document adds.  Two documents have in common what neither
+    lacks, plus the differences they share.  With ``own`` a document's part of
+    what a link asks for beyond that, a pair is linked exactly if it shares at
+    least ``own + own`` differences.  Such pairs meet among their rarest
+    differences (all but the last ``own + own - 1``), which is what is joined.
+    A pair that needs no shared difference at all is linked through the hub's
+    closest document, so that one comparison is enough.
     """
-    far = F.lit(1.0) - F.col("common") / F.col("all")
-    ways = measured.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), far.alias("far")).unionByName(
-        measured.select(F.col("b").alias("hub"), F.col("a").alias("doc_id"), far.alias("far"))
+    members = shared.select("hub", "doc_id").distinct()
+    named = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "hub", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    placed = shared.join(ways, ["hub", "doc_id"], "left").na.fill(0.0, ["far"])
-    named = placed.select("bucket", "doc_id", "n", "far").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", "n", "far", F.coalesce("component", "doc_id").alias("component")
-    )
-    sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"), F.min("n").alias("low"))
-    mixed = sizes.groupBy("bucket").agg(
-        F.max(F.struct("members", "component"))["component"].alias("main"), F.min("low").alias("low"),
-        F.count(F.lit(1)).alias("groups"),
+    sizes = named.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("members"))
+    mixed = sizes.groupBy("hub").agg(
+        F.max(F.struct("members", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1").drop("groups")
-    named = stored(named.join(mixed, "bucket"))
+    named = stored(named.join(mixed, "hub"))
+
+    sets = stored(_sets_of(stored(named.select("doc_id").distinct()), documents, shingle_words))
+    differing = named.join(sets.withColumnRenamed("shingles", "x"), "doc_id").join(
+        sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("h")), "hub"
+    ).select("hub", "doc_id", "component", "main", F.size("x").alias("n"), F.size("h").alias("m"),
+             F.array_except("h", "x").alias("lacks"), F.array_except("x", "h").alias("adds"))
+    own = percent / (100 + percent) * F.col("n") - (F.col("m") - F.size("lacks")) + F.col("m") / 2
+    differing = stored(differing.select(
+        "hub", "doc_id", "component", "main", own.alias("own"), F.concat("lacks", "adds").alias("differences")
+    ))
+    closest = differing.groupBy("hub").agg(F.min(F.struct("own", "doc_id", "component")).alias("closest"))
+    asked = differing.join(closest, "hub").withColumn(
+        "least", F.greatest(F.lit(1), F.ceil(F.col("own") + F.col("closest.own") - 1e-6)).cast("int")
+    )
+    certain = asked.where((F.col("own") + F.col("closest.own") < 1e-6) & (F.col("component") != F.col("closest.component"))).select(
+        F.col("doc_id").alias("x"), F.col("closest.doc_id").alias("y")
+    )
 
-    shingles = _sets_of(stored(named.select("doc_id").distinct()), documents, shingle_words).select(
-        "doc_id", F.explode("shingles").alias("shingle")
+    each = asked.where(F.size("differences") >= F.col("least")).select(
+        "hub", "doc_id", "component", "main", "own", "least", F.explode("differences").alias("shingle")
     )
-    repeated = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
-    held = shingles.join(repeated, "shingle").groupBy("doc_id").agg(F.count(F.lit(1)).alias("held"))
-    able = stored(named.join(held, "doc_id").where((100 + percent) * F.col("held") >= percent * (F.col("n") + F.col("low"))))
-
-    # Within the largest group all are joined already, so one side is always a smaller group.
-    smaller = able.where("component != main").select("bucket", F.col("doc_id").alias("x"), F.col("component").alias("cx"), F.col("far").alias("fx"))
-    every = able.select("bucket", F.col("doc_id").alias("y"), F.col("component").alias("cy"), F.col("far").alias("fy"))
-    near = F.abs(F.col("fx") - F.col("fy")) <= 1 - percent / 100 + 1e-9
-    return smaller.join(every, "bucket").where((F.col("cx") != F.col("cy")) & near).select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
-    ).distinct()
+    repeated = each.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+    ranked = each.join(repeated, ["hub", "shingle"]).groupBy("hub", "doc_id", "component", "main", "own", "least").agg(
+        F.sort_array(F.collect_list(F.struct("k", "shingle"))).alias("ranked")
+    ).where(F.size("ranked") >= F.col("least"))
+    rare = stored(ranked.select(
+        "hub", "doc_id", "component", "main", "own", F.size("ranked").alias("held"),
+        F.posexplode(F.slice("ranked", F.lit(1), F.size("ranked") - F.col("least") + 1)).alias("at", "r"),
+    ).select("hub", "doc_id", "component", "main", "own", (F.col("held") - F.col("at")).alias("left"), F.col("r.shingle").alias("shingle")))
+
+    # Within the largest group all are joined already, so one side is always a smaller group.  From the
+    # first shared difference on, the rest of both lists must suffice for what the pair needs.
+    one, other = rare.where("component != main").alias("one"), rare.alias("other")
+    met = one.join(other, (F.col("one.hub") == F.col("other.hub")) & (F.col("one.shingle") == F.col("other.shingle"))
+                   & (F.col("one.component") != F.col("other.component"))
+                   & ((F.col("other.component") == F.col("other.main")) | (F.col("one.doc_id") < F.col("other.doc_id")))
+                   & (F.least("one.left", "other.left") >= F.col("one.own") + F.col("other.own") - 1e-6))
+    pairs = met.select(F.col("one.doc_id").alias("x"), F.col("other.doc_id").alias("y")).unionByName(certain)
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
