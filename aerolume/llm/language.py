@@ -12,13 +12,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolume.llm.hashing import byte_slices
+from aerolume.llm.storage import sent_if_small, stored
 
 BUCKETS = 1 << 15
-# Labelled documents that each language's trigrams are counted on at most.
+# Labelled documents that each language's trigrams are counted on, about.
 DOCUMENTS_PER_LANGUAGE = 3000
 STEPS = 12
 # Nats per trigram that another language must gain, besides half the logarithm of the trigram count.
@@ -77,14 +78,14 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def language_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """The languages of ``lang`` and each one's smoothed trigram frequencies.
 
-    Counts at most ``DOCUMENTS_PER_LANGUAGE`` texts of each language, those
-    whose ``doc_id`` has the smallest hash.
+    Counts about ``DOCUMENTS_PER_LANGUAGE`` texts of each language, picked by a
+    hash of ``doc_id``, and all texts of a language that has no more.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
-    chosen = ids.withColumn("k", F.row_number().over(order)).where(F.col("k") <= DOCUMENTS_PER_LANGUAGE).select("doc_id", "lang")
-    texts = labelled.select("doc_id", "lang", F.lower("text").alias("text")).join(F.broadcast(chosen.distinct()), ["doc_id", "lang"], "left_semi")
-    counted = texts.select("lang", "text").mapInArrow(_count_rows, "lang string, bucket long, n double")
+    known = labelled.select("doc_id", "lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
+    sizes = stored(known.groupBy("lang").agg(F.count(F.lit(1)).alias("size")))
+    picked = F.pmod(F.xxhash64("doc_id"), F.col("size")) < DOCUMENTS_PER_LANGUAGE
+    texts = known.join(sent_if_small(sizes), "lang").where(picked).select("lang", F.lower("text").alias("text"))
+    counted = texts.mapInArrow(_count_rows, "lang string, bucket long, n double")
     table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(table["lang"].unique())
     counts = np.full((len(names), BUCKETS), 0.5)
