@@ -2,8 +2,8 @@
 
 Texts are first brought to templates: numbers, names and units keep their
 place but lose their value.  Documents that share enough template windows with
-a benchmark item are then looked at again with the values in place: a copied
-question exchanges each value for one other throughout, an accidental likeness
+a benchmark item are then looked at again with the values in place: each copy of
+a question exchanges each value for one other throughout, an accidental likeness
 does not.
 """
 
@@ -16,12 +16,13 @@ from aerolume.llm.storage import sent_if_small, stored
 from aerolume.llm.text import hash_windows, let
 
 WINDOW = 5
-# Share of an item's windows that a document must hold, and the least share of its values exchanged one to one.
+# Share of an item's windows that a document must hold, and the least share of values exchanged one to one in an occurrence.
 MIN_COVERAGE = 0.5
 MIN_CONSISTENCY = 0.5
 
 # A type mark stands before every word whose value can be exchanged.
 NAME, NUMBER, UNIT = "@", "#", "&"
+MARKS = NAME + NUMBER + UNIT
 UNITS = "km|cm|mm|m|mi|ft|kg|g|mg|lb|lbs|oz|l|ml|s|sec|min|h|hr|hrs|hours|minutes|seconds|days|weeks|months|years|" \
     "miles|meters|metres|feet|inches|pounds|grams|liters|litres|dollars|euros|cents|usd|eur|percent|mph|kmh|kw|kwh|gb|mb"
 
@@ -63,19 +64,56 @@ def _template_hashes(text: Column) -> Column:
     return let(_split(let(marked_text(text), template)), lambda w: hash_windows(w, WINDOW))
 
 
-def _values(marked: Column, at: Column) -> Column:
-    """The window's words, with NULL for those that are no exchangeable value."""
-    word = [marked[at + k] for k in range(WINDOW)]
-    return F.array(*[F.when(F.substring(w, 1, 1).isin(NAME, NUMBER, UNIT), w) for w in word])
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """``item_id, at, hash, window, values``: every window of every item, ``values`` with NULL for fixed words.
+
+    ``window`` names the window's template and ``hash`` is what a document's window must have to match it.
+    """
+    split = benchmark.select(
+        "item_id", marked_words(F.col("text")).alias("marked"), _template_hashes(F.col("text")).alias("hashes")
+    )
+    placed = split.select("item_id", "marked", F.posexplode("hashes").alias("at", "hash"))
+    word = [F.col("marked")[F.col("at") + k] for k in range(WINDOW)]
+    values = [F.when(F.substring(w, 1, 1).isin(NAME, NUMBER, UNIT), F.translate(w, MARKS, "")) for w in word]
+    return placed.select("item_id", "at", "hash", F.col("hash").alias("window"), F.array(*values).alias("values"))
+
+
+def _document_windows(documents: DataFrame) -> DataFrame:
+    """``doc_id, place, hash, own``: every window of every document with its words."""
+    split = documents.select(
+        "doc_id", _split(F.translate(marked_text(F.col("text")), MARKS, "")).alias("plain"),
+        _template_hashes(F.col("text")).alias("hashes"),
+    )
+    placed = split.select("doc_id", "plain", F.posexplode("hashes").alias("place", "hash"))
+    return placed.select("doc_id", "place", "hash", F.slice("plain", F.col("place") + 1, WINDOW).alias("own"))
 
 
-def _placed_windows(table: DataFrame, key: str) -> DataFrame:
-    """Every window of every text with its hash and its exchangeable values."""
-    both = table.select(
-        key, marked_words(F.col("text")).alias("marked"), _template_hashes(F.col("text")).alias("hashes")
+def _sound_windows(matched: DataFrame, min_consistency: float) -> DataFrame:
+    """``doc_id, item_id, window, size, consistency``: the matched windows that speak for a copy.
+
+    Windows at the same distance from their place in the item belong to one
+    occurrence, which is judged on its own: a document may hold an item several
+    times, each time with other values.  A window whose values are unchanged
+    always counts, one made of exchanged values alone never does.
+    """
+    occurrences = matched.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(
+        F.collect_list(F.struct("window", "values", "own")).alias("held")
     )
-    placed = both.select(key, "marked", F.posexplode("hashes").alias("at", "hash"))
-    return placed.select(key, "hash", _values(F.col("marked"), F.col("at")).alias("values"))
+    exchanged = F.array_distinct(F.flatten(F.transform("held", lambda h: F.array_compact(F.zip_with(
+        h["values"], h["own"], lambda v, o: F.when(v.isNotNull(), F.struct(v.alias("item"), o.alias("own")))
+    )))))
+    values = F.size(F.array_distinct(F.col("exchanged")["item"]))
+    judged = occurrences.withColumn("exchanged", exchanged).select(
+        "doc_id", "item_id", "held",
+        F.when(F.size("exchanged") == 0, 1.0).otherwise(values / F.greatest(F.size("exchanged"), F.lit(1))).alias("consistency"),
+    )
+
+    def sound(h: Column) -> Column:
+        unchanged = F.forall(F.zip_with(h["values"], h["own"], lambda v, o: v.isNull() | (v == o)), lambda same: same)
+        return unchanged | ((F.col("consistency") >= min_consistency) & F.exists(h["values"], lambda v: v.isNull()))
+
+    kept = judged.select("doc_id", "item_id", "consistency", F.filter("held", sound)["window"].alias("windows"))
+    return kept.select("doc_id", "item_id", F.explode("windows").alias("window"), F.size("windows").alias("size"), "consistency")
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE,
@@ -83,43 +121,34 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_coverage:
     """``doc_id, item_id, coverage, consistency`` of every document that holds a benchmark item.
 
     ``coverage`` is the share of the item's distinct template windows found in
-    the document.  ``consistency`` is the number of distinct values in the
-    item's matched windows over the number of distinct exchanges (item value,
-    document value): 1 if every value was always exchanged for the same one, or
-    if there are none.  Items of fewer than five words have no window and match
-    nothing, as do NULL texts and rows without an id.
+    the document with unchanged or consistently exchanged values.
+    ``consistency`` is that of the fullest occurrence: its distinct item values
+    over its distinct exchanges (item value, document value), 1 if every value
+    was always exchanged for the same one, or if there are none.  Items of
+    fewer than five words have no window and match nothing, as do NULL texts
+    and rows without an id.
     """
     documents = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     items = benchmark.select("item_id", "text").where(F.col("item_id").isNotNull())
-    placed = stored(_placed_windows(items, "item_id"))
-    windows = stored(placed.select("item_id", "hash").distinct())
-    totals = windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("total"))
+    placed = stored(_item_windows(items))
+    windows = stored(placed.select("item_id", "hash", "window").distinct())
+    totals = windows.groupBy("item_id").agg(F.count_distinct("window").alias("total"))
+
+    def covered(found: DataFrame, *more: Column) -> DataFrame:
+        counted = found.groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("common"), *more)
+        share = counted.join(totals, "item_id").withColumn("coverage", F.col("common") / F.col("total"))
+        return share.where(F.col("coverage") >= min_coverage)
 
     found = documents.select(
         "doc_id", F.explode(F.array_distinct(_template_hashes(F.col("text")))).alias("hash")
     )
-    shared = found.join(sent_if_small(windows), "hash").groupBy("doc_id", "item_id").agg(
-        F.count_distinct("hash").alias("common")
-    )
-    covered = stored(
-        shared.join(totals, "item_id").select("doc_id", "item_id", (F.col("common") / F.col("total")).alias("coverage"))
-        .where(F.col("coverage") >= min_coverage)
-    )
+    likely = stored(covered(found.join(sent_if_small(windows), "hash")).select("doc_id", "item_id"))
 
-    ids = stored(covered.select("doc_id").distinct())
-    again = _placed_windows(documents.join(sent_if_small(ids), "doc_id", "left_semi"), "doc_id")
-    pairs = (
-        again.withColumnRenamed("values", "own").join(placed, "hash")
-        .select("doc_id", "item_id", F.explode(F.arrays_zip("values", "own")).alias("slot"))
-        .where("slot.values IS NOT NULL").distinct()
-        .groupBy("doc_id", "item_id")
-        .agg((F.count_distinct("slot.values") / F.count(F.lit(1))).alias("consistency"))
-    )
-    return (
-        covered.join(pairs, ["doc_id", "item_id"], "left")
-        .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
-        .where(F.col("consistency") >= min_consistency)
-    )
+    ids = stored(likely.select("doc_id").distinct())
+    again = _document_windows(documents.join(sent_if_small(ids), "doc_id", "left_semi"))
+    matched = again.join(placed, "hash").join(sent_if_small(likely), ["doc_id", "item_id"], "left_semi")
+    fullest = F.max(F.struct("size", "consistency"))["consistency"].alias("consistency")
+    return covered(_sound_windows(matched, min_consistency), fullest).select("doc_id", "item_id", "coverage", "consistency")
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
