@@ -31,12 +31,12 @@ def marked_text(text: Column) -> Column:
     """The text in lower case with a type mark before every word that can be exchanged.
 
     A number is digits with inner ``.``, ``,``, ``:`` or ``/``; a unit follows a
-    number; a name is a capitalised word within a sentence.
+    number; a name is any capitalised word, since a sentence may begin with one.
     """
     out = F.coalesce(text, F.lit(""))
     for mark in (NAME, NUMBER, UNIT):
         out = F.replace(out, F.lit(mark), F.lit(" "))
-    out = F.regexp_replace(out, r"\p{Lu}(?<=[\p{Ll},;] .)\p{Ll}+", f"{NAME}$0")
+    out = F.regexp_replace(out, r"\p{Lu}(?<![\p{L}\p{N}_].)\p{Ll}+", f"{NAME}$0")
 
     def with_numbers(t: Column) -> Column:
         n = F.regexp_replace(t, r"(?<![\p{L}\d])\d+(?:[.,:/]\d+)*", f"{NUMBER}$0")
@@ -55,27 +55,48 @@ def marked_words(text: Column) -> Column:
     return _split(marked_text(text))
 
 
+def _template(text: Column) -> Column:
+    """The marked text or word without the values behind its marks."""
+    return F.regexp_replace(text, rf"([{NAME}{NUMBER}{UNIT}])[\p{{L}}\p{{N}}_]+", "$1")
+
+
 def _template_hashes(text: Column) -> Column:
     """Hashes of all windows of the marked words, taken without the marked words' values."""
     def template(t: Column) -> Column:
         has_marks = t.contains(NAME) | t.contains(NUMBER) | t.contains(UNIT)
-        return F.when(has_marks, F.regexp_replace(t, rf"([{NAME}{NUMBER}{UNIT}])[\p{{L}}\p{{N}}_]+", "$1")).otherwise(t)
+        return F.when(has_marks, _template(t)).otherwise(t)
 
     return let(_split(let(marked_text(text), template)), lambda w: hash_windows(w, WINDOW))
 
 
+def _readings(word: list[Column]) -> Column:
+    """The window's templates, first with every capitalised word as a name, then with some or all of them as plain words.
+
+    A document may write the same word small, within a sentence or throughout.
+    """
+    def longer(readings: Column, w: Column) -> Column:
+        ways = F.when(w.startswith(NAME), F.array(F.lit(NAME), F.translate(w, NAME, ""))).otherwise(F.array(_template(w)))
+        return F.flatten(F.transform(readings, lambda r: F.transform(ways, lambda way: F.concat(r, F.array(way)))))
+
+    readings = F.array(F.array().cast("array<string>"))
+    for w in word:
+        readings = longer(readings, w)
+    return F.transform(readings, lambda r: F.xxhash64(*[r[k] for k in range(WINDOW)]))
+
+
 def _item_windows(benchmark: DataFrame) -> DataFrame:
     """``item_id, at, hash, window, values``: every window of every item, ``values`` with NULL for fixed words.
 
-    ``window`` names the window's template and ``hash`` is what a document's window must have to match it.
+    ``window`` names the window's template and ``hash`` is what a document's
+    window must have to match it, one row for each of its readings.
     """
-    split = benchmark.select(
-        "item_id", marked_words(F.col("text")).alias("marked"), _template_hashes(F.col("text")).alias("hashes")
-    )
-    placed = split.select("item_id", "marked", F.posexplode("hashes").alias("at", "hash"))
+    split = benchmark.select("item_id", marked_words(F.col("text")).alias("marked"))
+    places = F.when(F.size("marked") >= WINDOW, F.sequence(F.lit(0), F.size("marked") - WINDOW))
+    placed = split.select("item_id", "marked", F.explode(places).alias("at"))
     word = [F.col("marked")[F.col("at") + k] for k in range(WINDOW)]
     values = [F.when(F.substring(w, 1, 1).isin(NAME, NUMBER, UNIT), F.translate(w, MARKS, "")) for w in word]
-    return placed.select("item_id", "at", "hash", F.col("hash").alias("window"), F.array(*values).alias("values"))
+    read = placed.select("item_id", "at", F.array(*values).alias("values"), _readings(word).alias("hashes"))
+    return read.select("item_id", "at", F.explode("hashes").alias("hash"), F.col("hashes")[0].alias("window"), "values")
 
 
 def _document_windows(documents: DataFrame) -> DataFrame:
