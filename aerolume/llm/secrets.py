@@ -17,11 +17,25 @@ from pyspark.sql import functions as F
 from aerolume.llm.storage import sent_if_small, stored
 from aerolume.llm.text import words
 
-# Private key blocks, unbroken strings of 16 or more characters with a digit, quoted values after '=' or ':'.
+# A credential's name with the sign that gives it a value.
+CREDENTIAL = r"(?i:token|secret|passw(?:or)?d|pwd|passphrase|api.?key|access.?key(?:.?id)?|private.?key|secret.?key|credentials?)"
+ASSIGNED = rf"""{CREDENTIAL}["']? ?[=:] ?"""
+# Private keys from BEGIN to END, or as far as their lines go; signed web tokens; quoted values after '=' or ':';
+# shorter values of a credential that are no plain word, or any in the style of NAME=value; unbroken strings of 16 or
+# more characters with a digit, a name before '=' excepted.
 CANDIDATE = (
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-    r"|(?<![A-Za-z0-9+/_=.@-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-{1,4}+[^-]++){0,50}+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----|(?:\s*+[A-Za-z0-9+/=]{40,}+){0,200}+)"
+    r"|\beyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++"
     r"""|(?<=[=:] ?["'])[^"'\s]{8,}+(?=["'])"""
+    rf"""|(?<=[=:] ?)(?<={ASSIGNED})(?=[A-Za-z_.-]*+[0-9!@#$%^*+/=?~])[^\s"'<>(){{}}\[\],;&|]{{6,}}+"""
+    r"""|(?<==)(?<=(?:PASSWORD|PASSWD|PASSPHRASE|SECRET|TOKEN|KEY)=)[^\s"'<>(){}\[\],;&|$]{6,}+"""
+    r"|(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_-]*+[0-9]|A[KS]IA[A-Z]{16})[A-Za-z0-9+/_-]{16,}+(?!=[^=\s])={0,2}+"
+)
+# Private keys and tokens whose beginning tells what they are.
+KNOWN_FORMATS = (
+    r"^(-----BEGIN |eyJ[\w-]+\.[\w-]+\.|A[KS]IA[A-Z0-9]{16}$|gh[pousr]_\w{30}|github_pat_\w{20}|glpat-[\w-]{20}|xox[abprs]-|"
+    r"[sr]k_live_|sk-[\w-]{20}|AIza[\w-]{35}$)"
 )
 KEYWORDS = r"(?i)(token|secret|passw(or)?d|passwd|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
 PLACEHOLDERS = r"(?i)(example|sample|changeme|placeholder|dummy|your[_-]|xxxx|0000000|1234567)"
@@ -89,13 +103,14 @@ def described(candidates: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def certain_label(value: Column, before: Column) -> Column:
-    """1 for a long mixed value assigned to a credential's name, 0 for a placeholder or a value
-    with neither such a name nor an assignment before it, NULL for all that is not certain."""
+    """1 for a known format and for a mixed value assigned to a credential's name, 0 for a placeholder
+    or a plain value with neither such a name nor an assignment before it, NULL for all that is not certain."""
     named, given = before.rlike(KEYWORDS), before.rlike(r"""[=:]\s*["']?$""")
-    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (F.length(value) >= 20)
-    return F.when(value.rlike(PLACEHOLDERS) | (~named & ~given & ~value.startswith("-----BEGIN")), 0).when(
-        value.startswith("-----BEGIN") | (named & given & mixed), 1
-    )
+    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+    direct = before.rlike(rf"""{ASSIGNED}["']?$""")
+    return F.when(value.rlike(PLACEHOLDERS), 0).when(
+        value.rlike(KNOWN_FORMATS) | (mixed & (direct | (named & given & (F.length(value) >= 20)))), 1
+    ).when(~named & ~given & ~mixed, 0)
 
 
 def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, path: str = "source") -> DataFrame:
@@ -103,28 +118,31 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, path:
 
     ``labelled`` gives known findings as ``value, label`` (1 a secret, 0 a
     false alarm); without it the findings that ``certain_label`` decides are
-    the labelled ones.  The forest is fitted on at most ``TRAINING_FINDINGS``
-    of them, those of smallest hash, and judges all candidates.  If the labels
-    are all alike, there is nothing to learn and a candidate is a secret if it
-    is assigned to a credential's name.  Texts that are NULL or without
-    candidates give no row.
+    the labelled ones.  Known formats such as private keys are secrets unless
+    labelled otherwise.  The forest is fitted on at most ``TRAINING_FINDINGS``
+    of the labelled ones, those of smallest hash, and judges all that have no
+    label.  If the labels are all alike, there is nothing to learn and such a
+    candidate is a secret if it is assigned to a credential's name.  Texts that
+    are NULL or without candidates give no row.
     """
     documents = documents.select("doc_id", "text", *([path] if path in documents.columns else []))
     found = stored(described(stored(secret_candidates(documents, path)), documents))
     if labelled is None:
-        known = found.withColumn("label", certain_label(F.col("value"), F.col("before")))
+        found = found.withColumn("label", certain_label(F.col("value"), F.col("before")))
     else:
-        known = found.join(labelled.groupBy("value").agg(F.max("label").alias("label")), "value")
-    known = known.where("label IS NOT NULL").select(*FEATURES, F.col("label").cast("double"), F.xxhash64("value", "doc_id", "nth").alias("h"))
+        given = labelled.groupBy("value").agg(F.max("label").alias("label"))
+        known_format = F.col("value").rlike(KNOWN_FORMATS) & ~F.col("value").rlike(PLACEHOLDERS)
+        found = found.join(given, "value", "left").withColumn("label", F.coalesce("label", F.when(known_format, 1)))
+    label = F.col("label").cast("double")
+    known = found.where("label IS NOT NULL").select(*FEATURES, label.alias("label"), F.xxhash64("value", "doc_id", "nth").alias("h"))
     sample = stored(known.orderBy("h").limit(TRAINING_FINDINGS))
     if sample.select("label").distinct().count() < 2:
-        return found.select("doc_id", "nth", "value", (F.col("keyword_near") * F.col("assigned")).alias("score")).withColumn(
-            "is_secret", F.col("score") >= 0.5
-        )
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(assembler.transform(sample))
-    scored = forest.transform(assembler.transform(found))
-    return scored.select("doc_id", "nth", "value", vector_to_array("probability")[1].alias("score")).withColumn(
+        scored, score = found, F.col("keyword_near") * F.col("assigned")
+    else:
+        assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+        forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(assembler.transform(sample))
+        scored, score = forest.transform(assembler.transform(found)), vector_to_array("probability")[1]
+    return scored.select("doc_id", "nth", "value", F.coalesce(label, score).alias("score")).withColumn(
         "is_secret", F.col("score") >= 0.5
     )
 
