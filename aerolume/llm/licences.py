@@ -7,7 +7,7 @@ against the licences' own sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Sentences of well-known licences and licence notices, in plain form.
@@ -18,11 +18,17 @@ SENTENCES = {
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
+    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "apache-header": "licensed under the apache license version 2.0 the license",
     "apache-comply": "you may not use this file except in compliance with the license",
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-by": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl-version": "either version 3 of the license or at your option any later version",
+    "gpl2-version": "either version 2 of the license or at your option any later version",
     "mpl-header": "this source code form is subject to the terms of the mozilla public license v. 2.0",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "mit-line": "released under the mit license",
@@ -42,12 +48,17 @@ RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
     ("MIT", ["mit-line"]),
     ("MIT", ["mit-line-2"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-header", "apache-comply"]),
     ("Apache-2.0", ["apache-line"]),
     ("GPL-3.0-or-later", ["gpl-free"]),
     ("GPL-2.0-or-later", ["gpl2-free"]),
+    ("GPL-3.0-or-later", ["gpl-terms"]),
+    ("GPL-2.0-or-later", ["gpl2-terms"]),
+    ("GPL-3.0-or-later", ["gpl-by", "gpl-version"]),
+    ("GPL-2.0-or-later", ["gpl-by", "gpl2-version"]),
     ("GPL-3.0", ["gpl3-line"]),
     ("GPL-3.0", ["gpl3-line-2"]),
     ("MPL-2.0", ["mpl-header"]),
@@ -61,14 +72,20 @@ RULES = [
 _END = "\x01"
 
 
-def plain_sentences(text: Column) -> Column:
+def plain_sentences(text: Column, wrapped: bool = False) -> Column:
     """The sentences in lower case, a-z, 0-9 and inner full stops only.
 
-    A sentence ends at a full stop that no letter or digit follows, at a
-    semicolon, colon or question mark, at a line's end and at a bar.
+    A sentence ends at a full stop that no letter or digit follows, except in
+    ``v. 2``, at a semicolon, colon or question mark, at a bar and at a line's
+    end; in ``wrapped`` text it runs on over line ends up to an empty line.
     """
-    ended = F.regexp_replace(F.lower(text), r"\.(?![\p{L}\d])|[;:?|]|\n", _END)
-    return F.split(F.regexp_replace(ended, rf"[^a-z0-9.{_END}]+", " "), _END)
+    line_end = r"\n[^\p{L}\p{N}\n]*+(?=\n)" if wrapped else r"\n"
+    ended = F.regexp_replace(F.lower(text), rf"(?<!\bv(?=\. ?\d))\.(?![\p{{L}}\d])|[;:?|]|{line_end}", _END)
+    plain = F.regexp_replace(ended, rf"[^a-z0-9.{_END}]+", " ")
+    # The licence names the holder here.
+    return F.split(F.regexp_replace(
+        plain, rf"neither the name of [^{_END}]{{1,200}}? nor the names of", "neither the name of the copyright holder nor the names of"
+    ), _END)
 
 
 def _cues(sentences: dict[str, str]) -> list[str]:
@@ -87,7 +104,8 @@ def licence_matches(documents: DataFrame, sentences: dict[str, str] | None = Non
 
     ``sentences`` is the number of licence sentences that the longest matching
     rule has and ``at`` the number of the document's sentence where it first
-    begins.  Documents without a known licence, NULL texts included, give no
+    begins.  Texts are read line by line and as wrapped lines; of the rules that
+    fit at one place the longest counts.  Documents without a known licence, NULL texts included, give no
     row.  Only texts with a word of some known sentence are split.  Rows that repeat a ``doc_id`` are read as one document.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
@@ -98,13 +116,21 @@ def licence_matches(documents: DataFrame, sentences: dict[str, str] | None = Non
     possible = F.lit(False)
     for cue in _cues(sentences):
         possible = possible | lower.contains(cue)
-    said = documents.where(possible).select("doc_id", F.posexplode(plain_sentences(F.col("text"))).alias("at", "sentence"))
-    named = said.withColumn("sentence", F.trim("sentence")).join(F.broadcast(known), "sentence").select("doc_id", "at", "id")
-    in_order = named.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("at", "id"))).alias("found"))
-    starts = in_order.select("doc_id", "found", F.posexplode("found").alias("k", "first")).select(
-        "doc_id", "found.id", "k", F.col("first.at").alias("at"), F.col("first.id").alias("first")
+    text = F.col("text")
+    read = documents.where(possible).select(
+        "doc_id", F.posexplode(F.array(plain_sentences(text), plain_sentences(text, wrapped=True))).alias("reading", "said")
+    )
+    said = read.select("doc_id", "reading", F.posexplode("said").alias("at", "sentence"))
+    named = said.withColumn("sentence", F.trim("sentence")).join(F.broadcast(known), "sentence").select("doc_id", "reading", "at", "id")
+    in_order = named.groupBy("doc_id", "reading").agg(F.sort_array(F.collect_set(F.struct("at", "id"))).alias("found"))
+    starts = in_order.select("doc_id", "reading", "found", F.posexplode("found").alias("k", "first")).select(
+        "doc_id", "reading", "found.id", "k", F.col("first.at").alias("at"), F.col("first.id").alias("first")
     )
     matched = starts.join(F.broadcast(ordered.withColumnRenamed("id", "first")), "first").where(
         F.slice("id", F.col("k") + 1, F.size("ids")) == F.col("ids")
     )
-    return matched.groupBy("doc_id", "licence").agg(F.max(F.size("ids")).alias("sentences"), F.min("at").alias("at"))
+    longest = F.max(F.size("ids")).over(Window.partitionBy("doc_id", "reading", "k"))
+    matched = matched.withColumn("longest", longest).where(F.size("ids") == F.col("longest"))
+    return matched.groupBy("doc_id", "licence").agg(
+        F.max("longest").alias("sentences"), F.min(F.struct("reading", "at"))["at"].alias("at")
+    )
