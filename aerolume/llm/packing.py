@@ -48,39 +48,46 @@ def pack(lengths: list[int], capacities: tuple[int, ...] = CAPACITIES, overhead:
     return placed, [next(c for c in sizes if c >= u) for u in used]
 
 
+def _text_key(documents: DataFrame) -> Column:
+    return F.xxhash64("text") if "text" in documents.columns else F.lit(0).cast("bigint")
+
+
 def packed_pieces(documents: DataFrame, tokens: Column | None = None, capacities: tuple[int, ...] = CAPACITIES,
                   overhead: int = OVERHEAD, blocks: int | None = None) -> DataFrame:
-    """``sequence, capacity, place, doc_id, start, length``: where every token of every document goes.
+    """``sequence, capacity, place, doc_id, text_key, start, length``: where every token of every document goes.
 
     ``tokens`` is a document's length, by default its words and one end mark.  A
     document longer than the largest capacity is cut into pieces of that
     length and a rest, ``start`` being the piece's first token.  A NULL text
     has only its end mark; a length of 0 or NULL gives no piece.  ``place``
-    is the piece's order in its sequence.
+    is the piece's order in its sequence.  ``text_key`` tells documents apart
+    that have the same id or none.
     """
     top = max(capacities)
     tokens = F.size(words(F.col("text"))) + 1 if tokens is None else tokens
-    sized = documents.select("doc_id", tokens.cast("bigint").alias("tokens"))
+    # As text, ids stay exact beside missing ones in pandas.
+    sized = documents.select(F.col("doc_id").cast("string"), _text_key(documents).alias("text_key"), tokens.cast("bigint").alias("tokens"))
     if blocks is None:
         blocks = max(1, round(documents.count() / BLOCK_DOCUMENTS))
     begins = F.sequence(F.lit(0).cast("bigint"), F.col("tokens") - 1, F.lit(top).cast("bigint"))
-    pieces = sized.where("tokens > 0").select("doc_id", "tokens", F.explode(begins).alias("start")).select(
-        "doc_id", "start", F.least(F.lit(top), F.col("tokens") - F.col("start")).cast("int").alias("length"),
-        F.pmod(F.xxhash64("doc_id", "start"), F.lit(blocks)).alias("block"),
+    pieces = sized.where("tokens > 0").select("doc_id", "text_key", "tokens", F.explode(begins).alias("start")).select(
+        "doc_id", "text_key", "start", F.least(F.lit(top), F.col("tokens") - F.col("start")).cast("int").alias("length"),
+        F.pmod(F.xxhash64("doc_id", "text_key", "start"), F.lit(blocks)).alias("block"),
     )
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    columns = ["sequence", "capacity", "place", "doc_id", "text_key", "start", "length"]
 
     def pack_block(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["doc_id", "start"], kind="stable", ignore_index=True)
+        frame = frame.sort_values(["doc_id", "text_key", "start"], kind="stable", ignore_index=True)
         placed, capacity = pack(frame["length"].tolist(), capacities, overhead)
         frame["sequence"] = [f"{key[0]}-{b}" for b in placed]
         frame["capacity"] = [capacity[b] for b in placed]
         frame["place"] = frame.groupby("sequence").cumcount()
-        return frame[["sequence", "capacity", "place", "doc_id", "start", "length"]]
+        return frame[columns]
 
-    return pieces.groupBy("block").applyInPandas(
-        pack_block, f"sequence string, capacity int, place int, doc_id {kind}, start bigint, length int"
+    packed = pieces.groupBy("block").applyInPandas(
+        pack_block, "sequence string, capacity int, place int, doc_id string, text_key bigint, start bigint, length int"
     )
+    return packed.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
 def packed_sequences(pieces: DataFrame) -> DataFrame:
@@ -96,9 +103,9 @@ def sequence_texts(documents: DataFrame, pieces: DataFrame, end: str = "<|end|>"
 
     For pieces measured in words (the default of ``packed_pieces``).
     """
-    texts = documents.select("doc_id", "text").dropDuplicates(["doc_id"])
-    listed = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("sequence", "capacity", "place", "start", "length")).alias("parts"))
-    split = texts.join(listed, "doc_id").select("doc_id", "parts", F.concat(words(F.col("text")), F.array(F.lit(end))).alias("w"))
+    texts = documents.select("doc_id", "text", _text_key(documents).alias("text_key")).dropDuplicates(["doc_id", "text_key"])
+    listed = pieces.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_list(F.struct("sequence", "capacity", "place", "start", "length")).alias("parts"))
+    split = texts.join(listed, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))).select("doc_id", "parts", F.concat(words(F.col("text")), F.array(F.lit(end))).alias("w"))
     cut = split.select("doc_id", F.explode(F.transform("parts", lambda p: F.struct(
         p["sequence"].alias("sequence"), p["capacity"].alias("capacity"), p["place"].alias("place"), p["length"].alias("length"),
         F.array_join(F.slice("w", (p["start"] + 1).cast("int"), p["length"]), " ").alias("text"),
