@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolume.llm.decontamination import benchmark_matches
+from aerolume.llm.fingerprints import fingerprint_groups
 from aerolume.llm.language import identify_languages
 from aerolume.llm.language_model import text_scores
 from aerolume.llm.licences import licence_matches
@@ -15,6 +16,7 @@ from aerolume.llm.quality import quality_verdicts
 from aerolume.llm.secrets import find_secrets
 from aerolume.llm.toxicity import toxicity_scores
 from aerolume.llm.url_filters import ALLOW, BLOCK, url_verdicts
+from aerolume.llm.vector_codes import compress_vectors
 
 URL_RULES = [
     (BLOCK, "net", "/"),
@@ -92,3 +94,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, on four-word shingles."""
     return near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=4)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of 16 entries, with what the code leaves out."""
+    return compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def fingerprint_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint of four-word shingles and its group of near copies."""
+    return fingerprint_groups(_table(spark, folder, "documents"), shingle_words=4)
