@@ -178,7 +178,10 @@ def fingerprint_groups(documents: DataFrame, shingle_words: int = 5) -> DataFram
     kind = documents.schema["doc_id"].dataType.simpleString()
     signed = stored(documents.select("doc_id", "text").mapInArrow(_fingerprints(shingle_words), f"doc_id {kind}, print bigint"))
     distinct = stored(signed.groupBy("print").agg(F.min("doc_id").alias("first")))
-    placed = stored(distinct.select("print", F.explode(_anchors()).alias("anchor")))
+    # Every fingerprint goes to dozens of anchors, so the small table is spread for what it becomes.
+    anchors_each = sum(len(_changes(sum(FIELDS[k][1] for k in group))[0]) for group in GROUPS)
+    spread = distinct.repartition(distinct.count() * anchors_each // TASK_ROWS + 1, "print")
+    placed = stored(spread.select("print", F.explode(_anchors()).alias("anchor")))
     links = _dealt(placed).groupBy("task").applyInArrow(_links, "a bigint, b bigint")
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "print")
     named = stored(distinct.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print")))
