@@ -5,7 +5,8 @@
 
 or, on one machine, ``python -m aerolume top_routes /data/tables /tmp/top_routes``.
 The result is written as Parquet (or JSON Lines with ``--format json``),
-replacing what is at the output path.
+replacing what is at the output path.  ``--set NAME=VALUE`` passes a job's own
+options, such as ``--set carrier=GLO`` or ``--set out_dir=/data/published``.
 """
 
 from __future__ import annotations
@@ -33,11 +34,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="where the result is written (replaced)")
     parser.add_argument("--format", choices=("parquet", "json"), default="parquet")
     parser.add_argument("--master", default=None, help="Spark master when not set by spark-submit")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job")
     args = parser.parse_args(argv)
+    options = dict(option.split("=", 1) for option in args.set)
 
     existing = SparkSession.getActiveSession()
     spark = existing or build_session(master=args.master, app_name=f"aerolume-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.tables)
+    result = getattr(jobs, args.job)(spark, args.tables, **options)
     writer = result.write.mode("overwrite")
     if args.format == "json":
         writer.option("ignoreNullFields", "false").json(args.output)

@@ -21,11 +21,15 @@ from aerolume.plans import (
     incremental,
     marts,
     network,
+    potential,
+    published,
     quality,
+    reconciliation,
     refresh,
     reports,
     routes,
     staging,
+    star,
     traffic,
 )
 from aerolume.session import home_dir, run_dir
@@ -108,10 +112,11 @@ def passengers_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.passengers_by_region(reports.regional_monthly(_route_monthly(spark, tables_dir)))
 
 
-def routes_for_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top routes that list the carrier appearing on the most route lists."""
+def routes_for_carrier(spark: SparkSession, tables_dir: str, carrier: str | None = None) -> DataFrame:
+    """Top routes that list the carrier with this code, or else the one that is on the most lists."""
     top = _top_routes(spark, tables_dir)
-    return reports.routes_for_leading_carrier(top, _carrier_mix(spark, tables_dir, top))
+    mix = _carrier_mix(spark, tables_dir, top)
+    return reports.routes_for_carrier(top, mix, carrier) if carrier else reports.routes_for_leading_carrier(top, mix)
 
 
 # --- Data quality ----------------------------------------------------------------
@@ -220,6 +225,11 @@ def route_distance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.route_distance_check(_flights(spark, tables_dir), _coords(spark, tables_dir))
 
 
+def airport_pair_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every airport pair's yearly place and its number of carriers with at least 5% of its passengers."""
+    return traffic.airport_pair_competition(_flights(spark, tables_dir))
+
+
 def recovery_vs_2019(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly paying passengers from 2020 on relative to the same month of 2019."""
     return traffic.recovery_vs_2019(_flights(spark, tables_dir))
@@ -309,6 +319,21 @@ def route_entries_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.route_entries_exits(_flights(spark, tables_dir))
 
 
+def route_growth_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each route's yearly change in passengers by carriers that came, left and stayed."""
+    return routes.route_growth_breakdown(_flights(spark, tables_dir))
+
+
+def route_fare_class_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each route's yearly traffic on regular, non-regular and other flights."""
+    return routes.route_fare_class_mix(_flights(spark, tables_dir))
+
+
+def route_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each route's passengers against those expected from airport size and distance."""
+    return potential.route_potential(_flights(spark, tables_dir), _coords(spark, tables_dir))
+
+
 def top_route_rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous-year rank of each year's top routes."""
     return routes.top_route_rank_movement(reports.annual_routes(_route_monthly(spark, tables_dir)))
@@ -351,6 +376,11 @@ def network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.network_components(_flights(spark, tables_dir))
 
 
+def airport_closure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports whose closure would cut others off, per year."""
+    return network.airport_closure_impact(_flights(spark, tables_dir))
+
+
 def hops_from_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest legs from the busiest origin airport to every airport, per year."""
     flights = _flights(spark, tables_dir)
@@ -406,6 +436,19 @@ def feed_reissue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_reissue_changes(TableFolder(spark, tables_dir).feed())
 
 
+def feed_verified_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Let only deliveries with their full declared row count replace months; returns the check of each delivery."""
+    tables = streaming.FeedTables(run_dir(spark, "feed_verified_load"))
+    manifest = TableFolder(spark, tables_dir).table("traffic_manifest")
+    streaming.run_verified_load(_feed_stream(spark, tables_dir), tables, manifest).awaitTermination()
+    return streaming.delivery_report(spark, tables, manifest)
+
+
+def publication_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every monthly publication showed of each month, and its revision since the one before."""
+    return feed.publication_vintages(TableFolder(spark, tables_dir).feed())
+
+
 def merge_feed_into_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the snapshot's flights, then replace the months the feed reissued."""
     tables = TableFolder(spark, tables_dir)
@@ -430,11 +473,35 @@ def refresh_changed_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Monthly refresh ------------------------------------------------------------------
 
-def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage, aggregate and publish the dashboard documents; returns the record-count manifest."""
+def monthly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stage, aggregate and publish the dashboard documents; returns the record-count manifest.
+
+    The documents are files such as ``<out_dir>/documents/rotas_mensal.json``.
+    Without ``out_dir`` they go to a lasting folder of their own under the
+    shared work folder.
+    """
     tables = TableFolder(spark, tables_dir)
-    out_dir = home_dir(spark, "monthly_refresh", tables_dir)
-    return refresh.monthly_refresh(spark, tables.raw(), tables.airports(), out_dir)
+    return refresh.monthly_refresh(spark, tables.raw(), tables.airports(), out_dir or home_dir(spark, "monthly_refresh", tables_dir))
+
+
+def published_document_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the dashboard documents, read the files back and profile every field."""
+    out_dir = out_dir or home_dir(spark, "published_document_profile", tables_dir)
+    monthly_refresh(spark, tables_dir, out_dir)
+    return published.document_profile(published.read_documents(spark, refresh.documents_dir(out_dir)))
+
+
+# --- Tables for SQL and for other tools ------------------------------------------------
+
+def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the typed flights and the marts under names for SQL; returns what each view leaves out by month."""
+    reconciliation.publish_tables(spark, TableFolder(spark, tables_dir).raw(), home_dir(spark, "mart_reconciliation", tables_dir))
+    return reconciliation.mart_reconciliation(spark)
+
+
+def star_schema_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store carrier and airport dimensions with every renaming, and facts that refer to them; returns the dimensions."""
+    return star.load_star_schema(spark, _flights(spark, tables_dir), out_dir or home_dir(spark, "star_schema_load", tables_dir))
 
 
 # --- Forecast -------------------------------------------------------------------------

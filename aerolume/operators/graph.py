@@ -202,3 +202,65 @@ def bfs_hops(edges: DataFrame, group: str, src: str, dst: str, sources: DataFram
         visited = _checkpoint(visited.unionByName(reached))
         frontier = reached
     return visited
+
+
+def _rooted_tree(adjacent: DataFrame, roots: DataFrame, group: str) -> DataFrame:
+    """``group, node, path``: a breadth-first tree of every component, each node with its way from the root."""
+    tree = frontier = _checkpoint(roots.select(group, "node", F.array("node").alias("path")))
+    while not frontier.isEmpty():
+        reached = (
+            adjacent.join(frontier.select(group, F.col("node").alias("x"), "path"), [group, "x"])
+            .groupBy(group, F.col("y").alias("node")).agg(F.min_by("path", "x").alias("path"))
+            .join(tree.select(group, "node"), [group, "node"], "left_anti")
+        )
+        frontier = _checkpoint(reached.select(group, "node", F.array_append("path", F.col("node")).alias("path")))
+        tree = _checkpoint(tree.unionByName(frontier))
+    return tree
+
+
+def cut_nodes(edges: DataFrame, group: str, src: str, dst: str) -> DataFrame:
+    """Per group, the nodes whose removal splits their component.
+
+    Returns ``group, node, pieces, cut_off``: into how many pieces the rest of
+    the component falls, and how many nodes lie outside the largest piece.
+    Direction and repeated edges do not matter.
+
+    Every link outside a breadth-first tree closes a cycle with the two tree
+    paths to its ends, and no single node can cut a cycle.  So the children of
+    a node stay together without it if they lie on a chain of such cycles, and
+    each remaining bundle of subtrees is a piece.  The work per link grows with
+    the depth of the tree, which is small in a transport network.
+    """
+    links = _checkpoint(undirected_links(edges, group, src, dst))
+    adjacent = links.select(group, F.col("a").alias("x"), F.col("b").alias("y"))
+    adjacent = _checkpoint(adjacent.unionByName(links.select(group, F.col("b").alias("x"), F.col("a").alias("y"))))
+    components = _checkpoint(connected_components(links, group, "a", "b"))
+    tree = _rooted_tree(adjacent, components.where("node = component"), group)
+    tree = _checkpoint(tree.withColumn("parent", F.get("path", F.size("path") - 2)))
+
+    ends = links
+    for end in "ab":
+        ends = ends.join(tree.select(group, F.col("node").alias(end), F.col("path").alias(f"path_{end}"),
+                                     F.col("parent").alias(f"parent_{end}")), [group, end])
+    closing = ends.where(~F.col("parent_a").eqNullSafe(F.col("b")) & ~F.col("parent_b").eqNullSafe(F.col("a")))
+    on_cycle = F.concat(F.array_except("path_a", "path_b"), F.array_except("path_b", "path_a"))
+    bundles = connected_components(closing.select(group, "a", F.explode(on_cycle).alias("on")).distinct(), group, "a", "on")
+
+    bundle = F.coalesce("component", "node")
+    below = tree.select(group, F.explode("path").alias("node")).groupBy(group, "node").agg(F.count(F.lit(1)).alias("below"))
+    nodes = _checkpoint(tree.select(group, "node", "parent").join(below, [group, "node"]).join(
+        bundles.drop("size"), [group, "node"], "left"
+    ).select(group, "node", "parent", "below", F.when(F.col("parent").isNotNull(), bundle).alias("bundle")))
+    parents = nodes.select(group, F.col("node").alias("parent"), F.col("bundle").alias("upward"))
+    own = nodes.join(parents, [group, "parent"]).where(~F.col("bundle").eqNullSafe(F.col("upward")))
+    pieces = own.groupBy(group, "parent", "upward", "bundle").agg(F.sum("below").alias("nodes"))
+    down = pieces.groupBy(group, F.col("parent").alias("node"), "upward").agg(
+        F.count(F.lit(1)).alias("down"), F.max("nodes").alias("largest"), F.sum("nodes").alias("total")
+    )
+    others = F.col("size") - 1
+    up = others - F.col("total")  # what hangs together with the parent; nothing for a root
+    return down.join(components.select(group, "node", "size"), [group, "node"]).select(
+        group, "node",
+        (F.col("down") + F.col("upward").isNotNull().cast("bigint")).alias("pieces"),
+        (others - F.greatest("largest", up)).alias("cut_off"),
+    ).where("pieces > 1")

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolume.operators.graph import bfs_hops, connected_components, pagerank, triangle_count, two_leg_connections
+from aerolume.operators.graph import (
+    bfs_hops,
+    connected_components,
+    cut_nodes,
+    pagerank,
+    triangle_count,
+    two_leg_connections,
+)
 from aerolume.plans.marts import SQL_ROUTE_FILTER, route_flights
 from aerolume.plans.staging import STAGE_FLIGHTS_SQL
 from aerolume.schema import DESTINATION_CODE, ORIGIN_CODE
@@ -54,6 +61,16 @@ def network_components(flights: DataFrame) -> DataFrame:
                         F.col("size").alias("tamanho"))
 
 
+def airport_closure_impact(flights: DataFrame) -> DataFrame:
+    """Airports whose closure would cut others off, per year.
+
+    ``partes`` is the number of pieces into which the other airports fall,
+    ``isolados`` how many of them lie outside the largest piece.
+    """
+    cuts = cut_nodes(flown_edges(flights), "ano", ORIGIN_CODE, DESTINATION_CODE)
+    return cuts.select("ano", F.col("node").alias("sigla"), F.col("pieces").alias("partes"), F.col("cut_off").alias("isolados"))
+
+
 def hops_from_airport(flights: DataFrame, start: str | DataFrame) -> DataFrame:
     """Fewest legs from ``start`` to each airport per year on the directed network.
 

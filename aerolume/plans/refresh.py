@@ -44,6 +44,11 @@ def iso_utc_text(instant: datetime) -> str:
     return instant.astimezone(timezone.utc).isoformat(timespec="microseconds")
 
 
+def documents_dir(out_dir: str) -> str:
+    """Where a refresh into ``out_dir`` publishes its documents."""
+    return os.path.join(out_dir, "documents")
+
+
 def monthly_refresh(spark: SparkSession, raw: DataFrame, airports: DataFrame, out_dir: str,
                     started: datetime | None = None, single_document: bool = True,
                     airport_order: str = "line_no") -> DataFrame:
@@ -55,14 +60,14 @@ def monthly_refresh(spark: SparkSession, raw: DataFrame, airports: DataFrame, ou
     lists keyed by 'ano|origem|destino', the market and the regional series,
     and the metadata.  Non-finite numbers are written as null.  All four
     data documents are bounded by the domain (top-n routes, months by
-    carriers or states), so by default each is one JSON document as the
+    carriers or states), so by default each is one JSON file as the
     dashboard expects; ``single_document=False`` writes JSON Lines instead.
     ``airport_order`` names the airport column giving file order (``line_no``
     in the stored directory, ``file_order`` from ``read_airports_csv``).
     """
     started = started or datetime.now(timezone.utc)
     stamp = iso_utc_text(started)
-    docs = os.path.join(out_dir, "documents")
+    docs = documents_dir(out_dir)
 
     # The mark of an earlier complete run goes first, so that a stopped run leaves none.
     mark = os.path.join(docs, f"{METADATA_DOCUMENT}.json")

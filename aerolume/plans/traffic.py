@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolume.functions import haversine_km, safe_ratio, sum_or_zero
@@ -153,6 +153,23 @@ def undirected_airport_pairs(flights: DataFrame) -> DataFrame:
     )
 
 
+def airport_pair_competition(flights: DataFrame, least_share: int = 5) -> DataFrame:
+    """Every pair's yearly place by passengers, and how many carriers hold at least ``least_share`` percent of them.
+
+    Places are given over all pairs of a year, whose number the airports bound.
+    """
+    o, d = F.col(ORIGIN_CODE), F.col(DESTINATION_CODE)
+    pair = ("ano", "sigla_a", "sigla_b")
+    carriers = route_flights(flights).where(o != d).groupBy(
+        "ano", F.least(o, d).alias("sigla_a"), F.greatest(o, d).alias("sigla_b"), "empresa_sigla"
+    ).agg(_isum("passageiros_pagos").alias("own"))
+    shared = carriers.withColumn("total", F.sum("own").over(Window.partitionBy(*pair)))
+    competes = F.col("empresa_sigla").isNotNull() & (F.col("total") != 0) & (100 * F.col("own") >= least_share * F.col("total"))
+    pairs = shared.groupBy(*pair).agg(F.max("total").alias("passageiros_pagos"), F.count(F.when(competes, 1)).alias("concorrentes"))
+    place = F.row_number().over(Window.partitionBy("ano").orderBy(F.desc("passageiros_pagos"), "sigla_a", "sigla_b"))
+    return pairs.select(*pair, place.alias("posicao"), "passageiros_pagos", "concorrentes")
+
+
 def route_distance_check(flights: DataFrame, coords: DataFrame) -> DataFrame:
     """Reported distance per departure against the great-circle distance of the pair."""
     per_pair = route_flights(flights).groupBy("ano", ORIGIN_CODE, DESTINATION_CODE).agg(
@@ -307,3 +324,17 @@ SELECT a.ano, a.mes, a.p AS passageiros_pagos, b.p AS base_2019, CAST(a.p AS DOU
 FROM m a LEFT JOIN m b ON b.ano = 2019 AND b.mes = a.mes
 WHERE a.ano >= 2020
 """
+
+AIRPORT_PAIR_COMPETITION_SQL = f"""{_WITH},
+t AS (
+  SELECT ano, least(aeroporto_origem_sigla, aeroporto_destino_sigla) AS sigla_a,
+    greatest(aeroporto_origem_sigla, aeroporto_destino_sigla) AS sigla_b, empresa_sigla, passageiros_pagos AS p
+  FROM rf WHERE aeroporto_origem_sigla <> aeroporto_destino_sigla
+), g AS (SELECT ano, sigla_a, sigla_b, {_z('p')} AS passageiros_pagos FROM t GROUP BY ALL),
+c AS (SELECT ano, sigla_a, sigla_b, empresa_sigla, {_z('p')} AS own FROM t WHERE empresa_sigla IS NOT NULL GROUP BY ALL)
+SELECT ano, sigla_a, sigla_b,
+  row_number() OVER (PARTITION BY ano ORDER BY passageiros_pagos DESC, sigla_a, sigla_b) AS posicao, passageiros_pagos,
+  (SELECT count(*) FROM c WHERE c.ano = g.ano AND c.sigla_a = g.sigla_a AND c.sigla_b = g.sigla_b
+     AND g.passageiros_pagos <> 0 AND 20 * c.own >= g.passageiros_pagos) AS concorrentes
+FROM g
+"""

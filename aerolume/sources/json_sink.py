@@ -5,13 +5,16 @@ unescaped.  Non-finite doubles must be cleaned first (see
 ``aerolume.operators.sanitize``), because JSON has no NaN or infinity.
 
 Two shapes are offered.  JSON Lines (one object per line, written in
-parallel) is the scalable default.  The single-document form (one array or
-one object, as a browser fetches it) gathers the whole output into one task,
-so it is meant only for outputs with a known bound, such as a top-n report.
+parallel as a folder of part files) is the scalable default.  The
+single-document form is one file with one array or one object, as a browser
+fetches it.  One task writes it, so it is meant only for outputs with a known
+bound, such as a top-n report.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -27,34 +30,44 @@ def _sort_key(cols: list[str]) -> Column:
     return F.struct(*parts)
 
 
-def _write_document(spark, items: DataFrame, key: Column, text: Column, opening: str, closing: str,
-                    path: str) -> int:
+def _write_file(text: DataFrame, path: str) -> None:
+    """Write a text column of one partition as the single file ``path``.
+
+    Spark writes a folder of its own beside the target, whose one part file
+    then takes the target's name.  An earlier version is replaced in that
+    step, so readers find the old document or the new one, never a part.
+    """
+    folder = f"{path}.{uuid.uuid4().hex}"
+    text.write.text(folder)
+    session = text.sparkSession
+    hadoop, settings = session._jvm.org.apache.hadoop.fs, session._jsc.hadoopConfiguration()
+    system = hadoop.Path(folder).getFileSystem(settings)
+    written = system.makeQualified(hadoop.Path(folder))
+    parts = [f.getPath() for f in system.listStatus(written) if f.getPath().getName().startswith("part-")]
+    overwrite = session.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(written.toUri(), settings).rename(
+        parts[0], system.makeQualified(hadoop.Path(path)), overwrite
+    )
+    system.delete(written, True)
+
+
+def _write_document(items: DataFrame, key: Column, text: Column, opening: str, closing: str, path: str) -> int:
     """Write ``opening`` + items joined by ',' (in ``key`` order) + ``closing`` as one file.
 
-    Items are serialised and sorted in parallel (range partitioning); the
-    first item in order opens the document and every other one starts with
-    a comma.  Coalescing to one partition keeps the sorted order, so only
-    the final text write runs in one task, streaming, with no whole
-    document held in memory.  Returns the number of items written.
+    Items are serialised in parallel and sorted in the task that writes them,
+    which spills what does not fit its memory.  Every row after the first item
+    starts with a comma.  Returns the number of items written.
     """
-    ordered = items.select(key.alias("_k"), text.alias("_t")).orderBy("_k").withColumn(
-        "_id", F.monotonically_increasing_id()
-    ).persist()
-    try:
-        stats = ordered.agg(F.min("_id").alias("m"), F.count(F.lit(1)).alias("n")).first()
-        first = stats["m"]
-        if first is None:
-            body = spark.createDataFrame([(opening + closing,)], "value string")
-        else:
-            lines = ordered.select(
-                F.when(F.col("_id") == first, F.concat(F.lit(opening), F.col("_t")))
-                .otherwise(F.concat(F.lit(","), F.col("_t"))).alias("value")
-            )
-            body = lines.unionByName(spark.createDataFrame([(closing,)], "value string"))
-        body.coalesce(1).write.mode("overwrite").text(path)
-        return int(stats["n"])
-    finally:
-        ordered.unpersist()
+    count = Observation("items")
+    rows = items.select(F.lit(1).alias("_part"), key.alias("_key"), text.alias("value")).observe(count, F.count(F.lit(1)).alias("n"))
+    frame = items.sparkSession.createDataFrame([(0, opening), (2, closing)], "_part int, value string")
+    ordered = rows.unionByName(frame, allowMissingColumns=True).repartition(1).sortWithinPartitions("_part", "_key")
+    # In the only partition these numbers are the rows' places: 0 is the opening, 1 the first item.
+    placed = ordered.withColumn("_place", F.monotonically_increasing_id())
+    comma = F.when((F.col("_part") == 1) & (F.col("_place") > 1), ",").otherwise("")
+    _write_file(placed.select(F.concat(comma, "value").alias("value")), path)
+    return int(count.get["n"])
 
 
 def _counted_write(df: DataFrame, write) -> int:
@@ -77,7 +90,7 @@ def write_json_records(df: DataFrame, path: str, order_by: list[str] | None = No
         return _counted_write(out, lambda d: d.write.mode("overwrite").options(**_JSON_OPTIONS).json(path))
     record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), _JSON_OPTIONS)
     key = _sort_key(order_by) if order_by else F.lit(0)
-    return _write_document(df.sparkSession, df, key, record, "[", "]", path)
+    return _write_document(df, key, record, "[", "]", path)
 
 
 def write_json_keyed(df: DataFrame, key: str, value: str, path: str,
@@ -91,11 +104,11 @@ def write_json_keyed(df: DataFrame, key: str, value: str, path: str,
     if single_document:
         inner = F.expr("substring(_pair, 2, length(_pair) - 2)")
         items = df.select(F.col(key).alias("_key"), pair.alias("_pair"))
-        return _write_document(df.sparkSession, items, F.col("_key"), inner, "{", "}", path)
+        return _write_document(items, F.col("_key"), inner, "{", "}", path)
     return _counted_write(df.select(pair.alias("value")), lambda d: d.write.mode("overwrite").text(path))
 
 
 def write_json_document(df: DataFrame, path: str) -> None:
-    """Write a one-row DataFrame as a single JSON object, replacing ``path``."""
+    """Write a one-row DataFrame as a file with a single JSON object, replacing ``path``."""
     doc = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]), _JSON_OPTIONS).alias("value"))
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    _write_file(doc.coalesce(1), path)

@@ -13,17 +13,22 @@ from aerolume.streaming.feed_stream import (
     run_monthly_on_time,
     upsert_latest_issue,
 )
+from aerolume.streaming.verified_load import delivery_report, read_verified, run_verified_load, settle_months
 
 __all__ = [
     "FeedTables",
+    "delivery_report",
     "land",
     "read_landing",
     "read_feed_stream",
     "read_latest_issue",
     "read_monthly_on_time",
     "read_route_monthly",
+    "read_verified",
     "run_delivery_summaries",
     "run_latest_issue",
     "run_monthly_on_time",
+    "run_verified_load",
+    "settle_months",
     "upsert_latest_issue",
 ]

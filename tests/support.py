@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("traffic_raw", "traffic_feed", "airports")
+TABLES = ("traffic_raw", "traffic_feed", "traffic_manifest", "airports")
 
 
 def data_dir() -> str:

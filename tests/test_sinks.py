@@ -28,8 +28,9 @@ def _strict(text):
     return json.loads(text, parse_constant=reject)
 
 
-def _read_text(folder):
-    parts = sorted(glob.glob(os.path.join(folder, "part-*")))
+def _read_text(path):
+    """A document's one file, or the part files of a folder."""
+    parts = sorted(glob.glob(os.path.join(path, "part-*"))) if os.path.isdir(path) else [path]
     return "".join(open(p, encoding="utf-8").read() for p in parts)
 
 
