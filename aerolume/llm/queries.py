@@ -54,7 +54,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every text's probability by the language model; part 2 of 7 is held out of training."""
     documents = _table(spark, folder, "documents")
     held_out = F.coalesce(_fold(7) == 2, F.lit(False))
-    return text_scores(documents, documents.where(~held_out)).withColumn("held_out", held_out)
+    scores = text_scores(documents, documents.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def sequence_plan(spark: SparkSession, folder: str) -> DataFrame:

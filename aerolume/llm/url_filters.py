@@ -37,18 +37,53 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(url_host(url), path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
+def resolved(target: Column, page: Column) -> Column:
+    """An address written in a page as a whole url: relative ones start from the page's own address.
+
+    Only a whole url stands before ``://``; everything else is taken relative
+    to the page's host, folder or file, and ``./`` and ``../`` are followed.
+    """
+    target = F.regexp_replace(F.trim(target), "(?i)&(amp|#38|#x26);", "&")
+    scheme = F.regexp_extract(page, r"(?s)^(.*?)://", 1)
+    host = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    file = F.regexp_extract(page, r"(?s)^([^?#]*)", 1)
+    folder = F.when(url_path(page) == "", F.concat(host, F.lit("/"))).otherwise(F.regexp_extract(file, r"(?s)^(.*/)", 1))
+    whole = (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+        .when(target.startswith("/"), F.concat(host, target))
+        .when(target.startswith("?"), F.concat(file, target))
+        .when(target.startswith("#"), page)
+        .otherwise(F.concat(folder, target))
+    )
+    steps = F.split(F.regexp_replace(url_path(whole), "^/", ""), "/")
+
+    def walk(path, step):
+        return F.when(step == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))).when(step == ".", path).otherwise(
+            F.array_append(path, step)
+        )
+
+    walked = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/")
+    rest = F.regexp_extract(whole, r"(?s)^[^?#]*(.*)$", 1)
+    dotted = url_path(whole).rlike(r"(^|/)\.\.?(/|$)")
+    return F.when(dotted, F.concat(F.regexp_extract(whole, r"(?s)^(.*?://[^/?#]*)", 1), F.lit("/"), walked, rest)).otherwise(whole)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``url, target`` of every canonical link and refresh redirect that a page's html declares."""
     html = F.col("html")
-    canonical = F.regexp_extract(html, r"""(?i)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)""", 1)
+    quoted = r"""(?:"([^"]*)"|'([^']*)'|([^"'\s>]+))"""
+
+    def declared(pattern):
+        return F.concat(*[F.regexp_extract(html, pattern, k) for k in (1, 2, 3)])
+
+    canonical = declared(r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*""" + quoted)
     refresh = F.regexp_extract(
-        html, r"""(?i)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)""", 1
+        html, r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1
     )
-    declares = html.contains("canonical") | html.contains("CANONICAL") | html.contains("efresh") | html.contains("REFRESH")
-    targets = pages.where(declares).select("url", F.explode(F.array(canonical, refresh)).alias("target")).where("target != ''")
-    root = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    return targets.select("url", F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-                          .when(F.col("target").startswith("/"), F.concat(root, "target")).otherwise(F.col("target")).alias("target"))
+    declares = html.rlike("(?i)canonical|http-equiv")
+    targets = pages.where(declares & F.col("url").contains("://")).select("url", F.explode(F.array(canonical, refresh)).alias("target"))
+    return targets.where("trim(target) != ''").select("url", resolved(F.col("target"), F.col("url")).alias("target"))
 
 
 def _rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
