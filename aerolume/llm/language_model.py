@@ -4,8 +4,8 @@ The next word is predicted in steps.  All words are split into nested classes
 by the bits of their hash: the first bit names one of two classes, each is
 split by the second bit, and so on.  Every step is a softmax over the two
 halves, whose score adds up a fixed part from the words' frequency and one
-weight per feature of the context: the word before, the one before that, and
-the last very common word, which skips all that lies between.  A weight
+weight per feature of the context: the word before, and the last very common
+word, which skips all that lies between.  A weight
 belongs to a feature and a split, and both are hashed into one table.
 
 The smallest classes are so small that a common word mostly has one to itself.
@@ -31,10 +31,10 @@ from aerolume.llm.storage import stored
 
 END = np.uint64(0xE0D0E0D0E0D0E0D1)
 # Splits on the way to a smallest class.
-DEPTH = 12
+DEPTH = 10
 CLASSES = 1 << DEPTH
 # Weights of all features and splits together; they are sent to every task in rows of LANES.
-WEIGHTS = 1 << 21
+WEIGHTS = 1 << 19
 LANES = 32
 # Very common words that the skipping feature looks back for.
 LANDMARKS = 12
@@ -42,7 +42,9 @@ LANDMARKS = 12
 COMMON_WORDS = 1 << 16
 # The texts are dealt into so many parts; the weights are averaged after each.
 ROUNDS = 2
-STEP_TOKENS = 512
+# Tokens that a training task takes at least, so that small files do not send the whole table each.
+TASK_TOKENS = 500_000
+STEP_TOKENS = 1024
 SCORED_TOKENS = 8192
 RATE = 0.2
 # Squared gradient that every weight starts with; larger values hold rare features back.
@@ -112,7 +114,7 @@ def split_tables(total: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def context_features(t: Tokens, landmarks: np.ndarray) -> np.ndarray:
-    """Per token, places in the weight table for the word before, the one before it, and the last landmark."""
+    """Per token, places in the weight table for the word before and the last landmark."""
     n = len(t.hashes)
     at = np.arange(n)
     start = np.repeat(t.first[:-1], np.diff(t.first))
@@ -125,7 +127,7 @@ def context_features(t: Tokens, landmarks: np.ndarray) -> np.ndarray:
     if len(landmarks):
         k = np.minimum(np.searchsorted(landmarks, t.hashes), len(landmarks) - 1)
         last[1:] = np.maximum.accumulate(np.where(landmarks[k] == t.hashes, at, -1))[:-1]
-    kinds = [word(at - 1), word(at - 2), word(last)]
+    kinds = [word(at - 1), word(last)]
     hashed = [mix(w * BASE + np.uint64(k)) % np.uint64(WEIGHTS) for k, w in enumerate(kinds)]
     return np.stack(hashed, axis=1).astype(np.int32)
 
@@ -182,14 +184,14 @@ def _train(v: Vocabulary, weights: np.ndarray) -> Callable:
     return train
 
 
-def trained_weights(texts: DataFrame, v: Vocabulary) -> np.ndarray:
-    """The weights after one pass over all texts, in ``ROUNDS`` parts.
+def trained_weights(texts: DataFrame, v: Vocabulary, tokens: int) -> np.ndarray:
+    """The weights after one pass over all texts with their number of ``tokens``, in ``ROUNDS`` parts.
 
     A weight moves by the mean change of the tasks that met it.
     """
     weights = np.zeros(WEIGHTS, np.float32)
     for k in range(ROUNDS):
-        part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == k).select("text")
+        part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == k).select("text").coalesce(tokens // ROUNDS // TASK_TOKENS + 1)
         changes = part.mapInArrow(_train(v, weights), "at long, change array<float>")
         lanes = [F.col("change")[lane] for lane in range(LANES)]
         mean = [F.sum(c) / F.greatest(F.count(F.when(c != 0, 1)), F.lit(1)) for c in lanes]
@@ -270,7 +272,7 @@ def text_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     words = stored(texts.select("text").mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     v = learned_vocabulary(words)
     n_all, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    weights = trained_weights(texts, v)
+    weights = trained_weights(texts, v, n_all)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = documents.select("doc_id", "text").mapInArrow(
