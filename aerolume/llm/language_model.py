@@ -102,7 +102,7 @@ def split_tables(total: np.ndarray) -> dict[str, np.ndarray]:
         sums.append(sums[-1].reshape(-1, 2).sum(axis=1))
     sums.reverse()
     classes = np.arange(CLASSES)
-    path, side, lean, mass = (np.zeros((CLASSES, DEPTH), kind) for kind in (np.int32, np.float32, np.float32, np.float32))
+    path, side, lean, mass = (np.zeros((CLASSES, DEPTH), kind) for kind in (np.int64, np.float32, np.float32, np.float32))
     for d in range(DEPTH):
         node = classes >> (DEPTH - d)
         own = classes >> (DEPTH - d - 1)
@@ -129,20 +129,20 @@ def context_features(t: Tokens, landmarks: np.ndarray) -> np.ndarray:
         last[1:] = np.maximum.accumulate(np.where(landmarks[k] == t.hashes, at, -1))[:-1]
     kinds = [word(at - 1), word(last)]
     hashed = [mix(w * BASE + np.uint64(k)) % np.uint64(WEIGHTS) for k, w in enumerate(kinds)]
-    return np.stack(hashed, axis=1).astype(np.int32)
+    return np.stack(hashed, axis=1).astype(np.int64)
 
 
 def _split_scores(weights: np.ndarray, v: Vocabulary, features: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each split's score for the half that holds the token, and where every feature's weights stand."""
-    path, side = v.path[classes], v.side[classes]
+    path, side = v.path.take(classes, axis=0), v.side.take(classes, axis=0)
     places = [features[:, k, None] ^ path for k in range(features.shape[1])]
-    return v.lean[classes] + side * sum(weights.take(p) for p in places), places
+    return v.lean.take(classes, axis=0) + side * sum(weights.take(p) for p in places), places
 
 
 def class_logs(weights: np.ndarray, v: Vocabulary, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The log10 probability of every token's smallest class after its context."""
     scores, _ = _split_scores(weights, v, features, classes)
-    return -np.logaddexp(0, -scores).sum(axis=1, dtype=np.float64) / np.log(10)
+    return -np.log1p(np.exp(-np.clip(scores, -40, 40))).sum(axis=1, dtype=np.float64) / np.log(10)
 
 
 def gradient_steps(weights: np.ndarray, squares: np.ndarray, v: Vocabulary, features: np.ndarray, classes: np.ndarray) -> None:
@@ -154,11 +154,11 @@ def gradient_steps(weights: np.ndarray, squares: np.ndarray, v: Vocabulary, feat
     for a in range(0, len(classes), STEP_TOKENS):
         f, c = features[a : a + STEP_TOKENS], classes[a : a + STEP_TOKENS]
         scores, places = _split_scores(weights, v, f, c)
-        slope = v.side[c] / (1 + np.exp(np.clip(scores, -40, 40)))
+        slope = v.side.take(c, axis=0) / (1 + np.exp(np.clip(scores, -40, 40)))
         square = np.einsum("ij,ij->i", slope, slope) / DEPTH
         for k, at in enumerate(places):
             np.add.at(squares, f[:, k], square)
-            step = RATE * slope / np.sqrt(PRIOR + squares.take(f[:, k])[:, None] * v.mass[c])
+            step = RATE * slope / np.sqrt(PRIOR + squares.take(f[:, k])[:, None] * v.mass.take(c, axis=0))
             np.add.at(weights, at.ravel(), step.ravel())
 
 
