@@ -1,6 +1,7 @@
 """Deliveries split over files, equal arrival times, and raw values at the edge of what parses; all rows are made up."""
 
 import os
+import re
 
 from aerolume import jobs, streaming
 from aerolume.functions import month_index, parse_decimal, parse_integer
@@ -8,6 +9,7 @@ from aerolume.plans import incremental, routes, staging
 from aerolume.schema import FLIGHT_SCHEMA, RAW_COLUMNS
 from aerolume.sources import read_airports_csv, read_raw_csv
 from aerolume.sources.raw_csv import write_raw_csv
+from aerolume.streaming.feed_stream import kept_rows
 from tests.test_streaming import _delivery_df, _t
 from pyspark.sql import functions as F
 
@@ -51,6 +53,25 @@ def test_equal_and_earlier_arrivals_in_later_runs_count(spark, tmp_path):
     assert sorted(r["mes"] for r in streaming.read_monthly_on_time(spark, tables).collect()) == [1, 2, 3]
 
 
+def test_a_year_beyond_the_calendar_does_not_stop_the_on_time_stream(spark, tmp_path):
+    incoming, tables = str(tmp_path / "in"), streaming.FeedTables(str(tmp_path / "tables"))
+    rows = [("2024", "1", "AA", "GRU1", "RIO1", "7"), ("999999999999", "1", "AA", "GRU1", "RIO1", "8")]
+    _deliver(spark, incoming, "part", JANUARY, rows)
+    _run(spark, incoming, tables)
+    assert [(r["ano"], r["total_passageiros_pagos"]) for r in streaming.read_monthly_on_time(spark, tables).collect()] == [(2024, 7)]
+    assert streaming.read_latest_issue(spark, tables).count() == 2
+
+
+def test_only_the_files_of_the_affected_months_are_read_again(spark, tmp_path):
+    incoming, tables = str(tmp_path / "in"), streaming.FeedTables(str(tmp_path / "tables"))
+    for k, (delivery, month) in enumerate([(JANUARY, "1"), (FEBRUARY, "2")]):
+        _deliver(spark, incoming, f"part{k}", delivery, [("2024", month, "AA", "GRU1", "RIO1", "5")])
+    _run(spark, incoming, tables)
+    read = kept_rows(spark, tables, [(2024, 2)])
+    assert {os.path.basename(os.path.dirname(r[0])) for r in read.select(F.input_file_name()).distinct().collect()} == {"mes=2"}
+    assert re.search(r"PartitionFilters: \[[^\]]*concat_ws", read._jdf.queryExecution().toString())
+
+
 def test_numbers_before_a_line_break_do_not_parse(spark):
     df = spark.createDataFrame([("2019\n", "1.5\n"), ("2019", "1.5")], "i string, d string")
     assert [tuple(r) for r in df.select(parse_integer("i"), parse_decimal("d")).collect()] == [(None, None), (2019, 1.5)]
