@@ -27,6 +27,8 @@ BANDS, BAND_ROWS = 28, 6
 PLACES = BANDS * BAND_ROWS
 # Shingles ranked at once (each needs PLACES bytes).
 BLOCK = 60_000
+# Documents compared with one copy of their hub's set, about.
+HUB_PART = 200
 
 
 def superminhash(values: np.ndarray, first: np.ndarray, places: int = PLACES) -> np.ndarray:
@@ -205,22 +207,26 @@ def _still_apart(shared: DataFrame, groups: DataFrame, documents: DataFrame, shi
         "hub", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     sizes = named.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("members"))
-    mixed = sizes.groupBy("hub").agg(
-        F.max(F.struct("members", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("groups")
-    ).where("groups > 1").drop("groups")
-    named = stored(named.join(mixed, "hub"))
+    mixed = stored(sizes.groupBy("hub").agg(
+        F.max(F.struct("members", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("groups"),
+        F.ceil(F.sum("members") / HUB_PART).alias("parts"),
+    ).where("groups > 1").drop("groups"))
+    # A hub may have met a large part of all documents, so these are dealt out over parts of their own.
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    named = stored(named.join(sent_if_small(mixed), "hub").withColumn("part", part).drop("parts"))
 
     sets = stored(_sets_of(stored(named.select("doc_id").distinct()), documents, shingle_words))
     differing = named.join(sets.withColumnRenamed("shingles", "x"), "doc_id").join(
-        sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("h")), "hub"
+        mixed.select("hub", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+        .join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("h")), "hub"), ["hub", "part"]
     ).select("hub", "doc_id", "component", "main", F.size("x").alias("n"), F.size("h").alias("m"),
              F.array_except("h", "x").alias("lacks"), F.array_except("x", "h").alias("adds"))
     own = percent / (100 + percent) * F.col("n") - (F.col("m") - F.size("lacks")) + F.col("m") / 2
     differing = stored(differing.select(
         "hub", "doc_id", "component", "main", own.alias("own"), F.concat("lacks", "adds").alias("differences")
     ))
-    closest = differing.groupBy("hub").agg(F.min(F.struct("own", "doc_id", "component")).alias("closest"))
-    asked = differing.join(closest, "hub").withColumn(
+    closest = stored(differing.groupBy("hub").agg(F.min(F.struct("own", "doc_id", "component")).alias("closest")))
+    asked = differing.join(sent_if_small(closest), "hub").withColumn(
         "least", F.greatest(F.lit(1), F.ceil(F.col("own") + F.col("closest.own") - 1e-6)).cast("int")
     )
     certain = asked.where((F.col("own") + F.col("closest.own") < 1e-6) & (F.col("component") != F.col("closest.component"))).select(

@@ -2,14 +2,18 @@
 
 Documents are dealt at random into blocks of bounded size and each block is
 packed on its own: longest piece first, each into the fullest open sequence
-that still has room.  If none has, the permitted length of least cost per
-token is opened; when all is placed, every sequence shrinks to the smallest
-permitted length that holds its contents.
+that still has room.  If none has, a new sequence is opened with the permitted
+length that will cost least per token, given what is left to fill it; when all
+is placed, every sequence shrinks to the smallest permitted length that holds
+its contents.  A sequence costs its length, a fixed part, and attention, which
+grows with the square of the length, so neither the shortest nor the longest
+length is always best.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,29 +24,43 @@ from aerolume.llm.text import words
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 # Cost of a sequence besides its length, in tokens.
 OVERHEAD = 32
-# Documents packed together, about.
-BLOCK_DOCUMENTS = 20_000
+# The length at which attention costs as much as all other work: six times the model's width, here 4,096.
+ATTENTION_SPAN = 24_576
+# Pieces packed together, about.
+BLOCK_PIECES = 20_000
+
+
+def sequence_cost(capacity: int, overhead: int = OVERHEAD) -> float:
+    """What training on one sequence costs, in tokens without attention."""
+    return overhead + capacity + capacity * capacity / ATTENTION_SPAN
 
 
 def pack(lengths: list[int], capacities: tuple[int, ...] = CAPACITIES, overhead: int = OVERHEAD) -> tuple[list[int], list[int]]:
     """Each piece's bin and each bin's capacity; no piece may be longer than the largest capacity."""
     sizes = sorted(capacities)
     order = sorted(range(len(lengths)), key=lambda i: (-lengths[i], i))
-    left = sum(lengths)
+    falling = [-lengths[i] for i in order]
+    # Tokens of the pieces from each place of the order on.
+    left = [0, *accumulate(lengths[i] for i in reversed(order))][::-1]
+
+    def cost_per_token(capacity: int, at: int) -> float:
+        """Of a new sequence for the piece at this place, filled with later pieces that fit beside it."""
+        n = -falling[at]
+        fill = n + min(capacity - n, left[bisect_left(falling, n - capacity, at + 1)])
+        return sequence_cost(next(c for c in sizes if c >= fill), overhead) / fill
+
     placed, used, room = [0] * len(lengths), [], []
-    for i in order:
+    for turn, i in enumerate(order):
         n = lengths[i]
         at = bisect_left(room, (n, -1))
         if at < len(room):
             free, b = room.pop(at)
         else:
-            # A larger sequence only pays if enough is left to fill it.
-            free = min((c for c in sizes if c >= n), key=lambda c: ((c + overhead) / min(c, max(left, 1)), c))
+            free = min((c for c in sizes if c >= n), key=lambda c: (cost_per_token(c, turn), c))
             b = len(used)
             used.append(0)
         placed[i] = b
         used[b] += n
-        left -= n
         if free > n:
             insort(room, (free - n, b))
     return placed, [next(c for c in sizes if c >= u) for u in used]
@@ -64,11 +82,14 @@ def packed_pieces(documents: DataFrame, tokens: Column | None = None, capacities
     that have the same id or none.
     """
     top = max(capacities)
+    # A word takes two characters or more with its separator.
+    most = F.length("text") / 2 if tokens is None else tokens
     tokens = F.size(words(F.col("text"))) + 1 if tokens is None else tokens
     # As text, ids stay exact beside missing ones in pandas.
     sized = documents.select(F.col("doc_id").cast("string"), _text_key(documents).alias("text_key"), tokens.cast("bigint").alias("tokens"))
     if blocks is None:
-        blocks = max(1, round(documents.count() / BLOCK_DOCUMENTS))
+        pieces = documents.agg(F.sum(1 + F.floor(F.coalesce(most, F.lit(0)) / top))).first()[0] or 0
+        blocks = max(1, round(pieces / BLOCK_PIECES))
     begins = F.sequence(F.lit(0).cast("bigint"), F.col("tokens") - 1, F.lit(top).cast("bigint"))
     pieces = sized.where("tokens > 0").select("doc_id", "text_key", "tokens", F.explode(begins).alias("start")).select(
         "doc_id", "text_key", "start", F.least(F.lit(top), F.col("tokens") - F.col("start")).cast("int").alias("length"),

@@ -101,6 +101,28 @@ def _mean_ratio(grams: Column, ratios: Column) -> Column:
     return F.when(F.size(grams) > 0, total / F.size(grams)).otherwise(F.lit(0.0))
 
 
+def _judged(text: Column, ratios: Column) -> Column:
+    """``n_words, n_repeat_words, ratio`` of a text."""
+    return let(_word_hashes(text), lambda h: F.struct(
+        F.size(h).cast("bigint").alias("n_words"),
+        let(hash_windows(h, REPEAT_WINDOW), _covered).alias("n_repeat_words"),
+        let(_grams(h), lambda g: _mean_ratio(g, ratios)).alias("ratio"),
+    ))
+
+
+def _base_failed(judged: Column) -> Column:
+    return (judged["n_words"] < MIN_WORDS) | (100 * judged["n_repeat_words"] > MAX_REPEAT_PERCENT * judged["n_words"])
+
+
+def good_documents(documents: DataFrame, trusted: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
+    """The rows, with all columns, whose text ``quality_verdicts`` keeps.
+
+    Each row is judged by its own text, so missing and repeated ids make no difference.
+    """
+    ratios = constant_array(ngram_ratios(documents, trusted).first()["ratios"])
+    return documents.where(let(_judged(F.col("text"), ratios), lambda j: ~_base_failed(j) & (j["ratio"] >= min_ratio)))
+
+
 def quality_verdicts(documents: DataFrame, trusted: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
     """One row per document with its counts, its ratio and whether it is kept.
 
@@ -122,15 +144,10 @@ def quality_verdicts(documents: DataFrame, trusted: DataFrame, min_ratio: float
         F.length(F.replace(spaced(text), F.lit(" "))).cast("bigint").alias("word_chars"),
         (F.length(F.coalesce(text, F.lit(""))) - F.length(symbols)).cast("bigint").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
-        let(_word_hashes(text), lambda h: F.struct(
-            F.size(h).cast("bigint").alias("n_words"),
-            let(hash_windows(h, REPEAT_WINDOW), _covered).alias("n_repeat_words"),
-            let(_grams(h), lambda g: _mean_ratio(g, ratios)).alias("ratio"),
-        )).alias("m"),
+        _judged(text, ratios).alias("m"),
     )
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (
-        measured.select("doc_id", "m.n_words", "word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words", "m.ratio")
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= min_ratio))
+    failed = _base_failed(F.col("m"))
+    return measured.select(
+        "doc_id", "m.n_words", "word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.col("m.ratio") >= min_ratio)).alias("kept"), "m.ratio",
     )

@@ -77,7 +77,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's languages; part 2 of 4 is held out of training."""
     documents = _table(spark, folder, "documents")
     held_out = F.coalesce(_fold(4) == 2, F.lit(False))
-    return identify_languages(documents, documents.where(~held_out)).withColumn("held_out", held_out)
+    found = identify_languages(documents, documents.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages", "shares")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +90,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity; part 2 of 4 is held out of training."""
     held_out = F.coalesce(_fold(4) == 2, F.lit(False))
     labels = _table(spark, folder, "labels").where(~held_out)
-    return toxicity_scores(_table(spark, folder, "documents"), labels).withColumn("held_out", held_out)
+    scores = toxicity_scores(_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolume.llm.own_ids import spare_name
 from aerolume.llm.storage import sent_if_small, stored
 from aerolume.llm.text import words
 
@@ -116,23 +117,25 @@ def certain_label(value: Column, before: Column) -> Column:
 def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, path: str = "source") -> DataFrame:
     """``doc_id, nth, value, score, is_secret`` for every candidate.
 
-    ``labelled`` gives known findings as ``value, label`` (1 a secret, 0 a
-    false alarm); without it the findings that ``certain_label`` decides are
-    the labelled ones.  Known formats such as private keys are secrets unless
-    labelled otherwise.  The forest is fitted on at most ``TRAINING_FINDINGS``
-    of the labelled ones, those of smallest hash, and judges all that have no
-    label.  If the labels are all alike, there is nothing to learn and such a
-    candidate is a secret if it is assigned to a credential's name.  Texts that
-    are NULL or without candidates give no row.
+    ``labelled`` gives findings that people have judged as ``value, label`` (1 a
+    secret, 0 a false alarm); their word stands for that value.  Known formats
+    such as private keys are secrets unless labelled otherwise.  The forest
+    judges everything else.  It is fitted on at most ``TRAINING_FINDINGS``
+    labelled candidates, those of smallest hash; without ``labelled`` it learns
+    from the cases that ``certain_label`` can name, which it may overrule.  If
+    the labels are all alike, there is nothing to learn and a candidate is a
+    secret if it is assigned to a credential's name.  Texts that are NULL or
+    without candidates give no row; repeated rows are each searched, and rows
+    without a ``doc_id`` give findings without one.
     """
     documents = documents.select("doc_id", "text", *([path] if path in documents.columns else []))
     found = stored(described(stored(secret_candidates(documents, path)), documents))
+    known_format = F.when(F.col("value").rlike(KNOWN_FORMATS) & ~F.col("value").rlike(PLACEHOLDERS), 1)
     if labelled is None:
-        found = found.withColumn("label", certain_label(F.col("value"), F.col("before")))
+        found = found.withColumn("settled", known_format).withColumn("label", certain_label(F.col("value"), F.col("before")))
     else:
         given = labelled.groupBy("value").agg(F.max("label").alias("label"))
-        known_format = F.col("value").rlike(KNOWN_FORMATS) & ~F.col("value").rlike(PLACEHOLDERS)
-        found = found.join(given, "value", "left").withColumn("label", F.coalesce("label", F.when(known_format, 1)))
+        found = found.join(given, "value", "left").withColumn("label", F.coalesce("label", known_format)).withColumn("settled", F.col("label"))
     label = F.col("label").cast("double")
     known = found.where("label IS NOT NULL").select(*FEATURES, label.alias("label"), F.xxhash64("value", "doc_id", "nth").alias("h"))
     sample = stored(known.orderBy("h").limit(TRAINING_FINDINGS))
@@ -142,19 +145,17 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, path:
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
         forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(assembler.transform(sample))
         scored, score = forest.transform(assembler.transform(found)), vector_to_array("probability")[1]
-    return scored.select("doc_id", "nth", "value", F.coalesce(label, score).alias("score")).withColumn(
+    return scored.select("doc_id", "nth", "value", F.coalesce(F.col("settled").cast("double"), score).alias("score")).withColumn(
         "is_secret", F.col("score") >= 0.5
     )
 
 
 def without_secrets(documents: DataFrame, labelled: DataFrame | None = None, path: str = "source") -> DataFrame:
     """All documents and columns, each secret in ``text`` replaced by ``<secret>``."""
-    secrets = find_secrets(documents, labelled, path).where("is_secret")
-    listed = stored(secrets.groupBy("doc_id").agg(F.collect_set("value").alias("secret_values")))
-    longest_first = F.reverse(F.array_sort(F.transform("secret_values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
+    secrets, values = find_secrets(documents, labelled, path).where("is_secret"), spare_name(documents)
+    listed = stored(secrets.groupBy("doc_id").agg(F.collect_set("value").alias(values)))
+    longest_first = F.reverse(F.array_sort(F.transform(values, lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
     clean = F.aggregate(longest_first, F.col("text"), lambda t, s: F.replace(t, s["v"], F.lit(REPLACEMENT)))
+    text = F.when(F.col(values).isNull(), F.col("text")).otherwise(clean)
     joined = documents.join(sent_if_small(listed, 200_000), "doc_id", "left")
-    return joined.select(*[
-        F.when(F.col("secret_values").isNull(), F.col("text")).otherwise(clean).alias("text") if c == "text" else documents[c]
-        for c in documents.columns
-    ])
+    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in documents.columns])
