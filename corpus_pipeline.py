@@ -2,7 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage
 before it kept; ``sf_dir`` holds the labels and the benchmark.  All stages but
-the last return documents with their own columns.
+the last return documents with their own columns.  Documents without an id, or
+with an id that others share, are treated like all others; of rows that repeat
+both id and text, one stays.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 
 from aerolume.llm.decontamination import without_benchmark
 from aerolume.llm.near_duplicates import near_duplicate_groups
+from aerolume.llm.own_ids import by_own_id, one_of_each_made_id
 from aerolume.llm.packing import packed_pieces, sequence_texts
-from aerolume.llm.quality import quality_verdicts
+from aerolume.llm.quality import good_documents
 from aerolume.llm.queries import trusted_documents
 from aerolume.llm.secrets import without_secrets
 from aerolume.llm.storage import sent_if_small, stored
@@ -28,22 +31,23 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return _without(docs, quality_verdicts(docs, trusted_documents(spark, sf_dir)).where("NOT kept"))
+    return good_documents(docs, trusted_documents(spark, sf_dir))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near copies (five-word shingles, similarity 0.8)."""
-    return _without(docs, near_duplicate_groups(docs).where("NOT kept"))
+    return by_own_id(docs, lambda d: one_of_each_made_id(_without(d, near_duplicate_groups(d).where("NOT kept"))))
 
 
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark item."""
-    return without_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return by_own_id(docs, lambda d: without_benchmark(d, items))
 
 
 def secrets_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with their secrets replaced."""
-    clean = without_secrets(docs)
+    clean = by_own_id(docs, without_secrets)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
