@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolume import streaming
 from aerolume.plans import (
     carriers,
+    emissions,
     feed,
     forecast,
     incremental,
+    levels,
     marts,
+    mergers,
     network,
     potential,
     published,
@@ -512,6 +515,23 @@ def route_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.route_demand_forecast(flights, _top_routes(spark, tables_dir))
 
 
+# --- Emissions, mergers and traffic levels -----------------------------------------
+
+def emissions_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fuel and CO2 per year, nature and origin state, gaps in the reported fuel estimated."""
+    return emissions.emissions_inventory(_flights(spark, tables_dir))
+
+
+def carrier_merger_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a merger of any two carriers would do to competition on their common routes."""
+    return mergers.carrier_merger_effects(_flights(spark, tables_dir))
+
+
+def airport_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each airport's traffic settled at a new level, and how far it moved."""
+    return levels.airport_level_shifts(traffic.airport_monthly_traffic(_flights(spark, tables_dir)))
+
+
 # --- Further dashboard views --------------------------------------------------------
 
 def regional_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
