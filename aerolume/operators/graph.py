@@ -10,12 +10,15 @@ of replaying every round, and plans stay small.
 from __future__ import annotations
 
 from itertools import count
+from math import ceil, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolume.session import work_dir
 
+PAIRS_PER_TASK = 1 << 18
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     work_dir(df.sparkSession)
@@ -67,28 +70,47 @@ def triangle_count(edges: DataFrame, group: str, src: str, dst: str) -> DataFram
     )
 
 
-def two_leg_connections(legs: DataFrame, group: str, src: str, dst: str, salt: int = 4) -> DataFrame:
+def two_leg_connections(legs: DataFrame, group: str, src: str, dst: str, block: int = PAIRS_PER_TASK) -> DataFrame:
     """Per group, pairs (a, c) without a direct leg but joined through some b.
 
     Returns ``group, src, dst, escalas`` where ``escalas`` counts the
-    connecting nodes.  The path join is keyed on the connecting node; a hub
-    joins many inbound with many outbound legs, so the inbound side is
-    spread over ``salt`` buckets and the outbound side is copied to each,
-    dividing a hub's work over several tasks.
+    connecting nodes.  Starts and ends are dealt into strips, and each
+    crossing of two strips is a block of pairs.  It receives every leg out of
+    its starts and every leg into its ends, so all paths of a pair meet in one
+    task and only legs are shuffled.  There are enough strips and tasks for a
+    task to count about ``block`` pairs, however large the network or a hub.
     """
-    direct = legs.where(F.col(src) != F.col(dst)).select(group, src, dst).distinct()
-    inbound = direct.select(group, F.col(src).alias("a"), F.col(dst).alias("b")).withColumn(
-        "_salt", F.pmod(F.xxhash64("a"), F.lit(salt))
+    direct = _checkpoint(legs.where(F.col(src) != F.col(dst)).select(group, src, dst).distinct())
+    ends = direct.select(group, F.col(src).alias("n"), F.lit(1).alias("o"), F.lit(0).alias("i")).unionByName(
+        direct.select(group, F.col(dst).alias("n"), F.lit(0).alias("o"), F.lit(1).alias("i"))
+    )
+    degree = ends.groupBy(group, "n").agg(F.sum("o").alias("o"), F.sum("i").alias("i"))
+    # No more pairs than paths, nor than starts times ends.
+    pairs = F.least(F.sum(F.col("o") * (F.col("i") + 1)), F.count_if(F.col("o") > 0) * F.count_if(F.col("i") > 0))
+    largest, total = degree.groupBy(group).agg(pairs.alias("pairs")).agg(F.max("pairs"), F.sum("pairs")).first()
+    strips, tasks = ceil(sqrt((largest or 1) / block)), ceil((total or 1) / block)
+
+    def strip(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(strips)).cast("int")
+
+    nobody = F.lit(None)
+    into = direct.select(group, F.col(dst).alias("b"), F.col(src).alias("a"), nobody.alias("c"))
+    # A start also leads to itself, so its direct legs show up as paths with b = a.
+    itself = direct.select(group, F.col(src).alias("b"), F.col(src).alias("a"), nobody.alias("c")).distinct()
+    out = direct.select(group, F.col(src).alias("b"), nobody.alias("a"), F.col(dst).alias("c"))
+    every_strip = F.sequence(F.lit(0), F.lit(strips - 1))
+    blocks = F.when(F.col("a").isNotNull(), F.transform(every_strip, lambda s: strip("a") * strips + s)).otherwise(
+        F.transform(every_strip, lambda s: s * strips + strip("c"))
     )
-    outbound = direct.select(group, F.col(src).alias("b"), F.col(dst).alias("c")).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt - 1).cast("bigint")))
+    dealt = into.unionByName(itself).unionByName(out).withColumn("block", F.explode(blocks))
+    through = dealt.repartition(tasks, group, "block").groupBy(group, "block", "b").agg(
+        F.collect_list("a").alias("a"), F.collect_list("c").alias("c")
     )
-    paths = inbound.join(outbound, [group, "b", "_salt"]).where(F.col("a") != F.col("c"))
-    counted = paths.groupBy(group, "a", "c").agg(F.count(F.lit(1)).cast("bigint").alias("escalas"))
-    no_direct = counted.join(
-        direct.select(group, F.col(src).alias("a"), F.col(dst).alias("c")), [group, "a", "c"], "left_anti"
+    paths = through.withColumn("a", F.explode("a")).withColumn("c", F.explode("c")).where(F.col("a") != F.col("c"))
+    counted = paths.groupBy(group, "block", "a", "c").agg(
+        F.count(F.lit(1)).cast("bigint").alias("escalas"), F.max(F.col("a") == F.col("b")).alias("direct")
     )
-    return no_direct.select(group, F.col("a").alias(src), F.col("c").alias(dst), "escalas")
+    return counted.where(~F.col("direct")).select(group, F.col("a").alias(src), F.col("c").alias(dst), "escalas")
 
 
 def pagerank(edges: DataFrame, group: str, src: str, dst: str, weight: str, damping: float = 0.85,

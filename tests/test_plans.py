@@ -65,3 +65,8 @@ def test_rank_movement_never_windows_a_whole_year(spark):
     windows = [line for line in text.splitlines() if line.strip().startswith(("Window ", "+- Window ", ":- Window "))]
     assert "WindowGroupLimit" in text
     assert all("row_number()" in line for line in windows)
+
+
+def test_connections_are_counted_where_their_legs_meet(spark):
+    text = plan(jobs.one_stop_connections(spark, tables_dir("sf0.001"))).split("== Physical Plan ==")[1]
+    assert "Exchange" not in text[:text.index("Generate")]
