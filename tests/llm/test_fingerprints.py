@@ -90,7 +90,8 @@ def test_rows_are_linked_within_their_anchor_only():
 def test_long_text_repeated_rows_missing_ids_and_no_documents(spark):
     long = " ".join(near_copies(3, 1, 1000) * 400)
     rows = [(7, long), (7, long), (None, long), (None, "")]
-    out = sorted((r["doc_id"] or 0, r["component_id"]) for r in fingerprint_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    groups = fingerprint_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    out = sorted(((r["doc_id"] or 0, r["component_id"]) for r in groups), key=lambda row: row[0])
     assert out[2:] == [(7, 7), (7, 7)] and {c for _, c in out[:2]} == {7, None}
     assert fingerprint(long.encode(), 5) != 0
     assert fingerprint_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
